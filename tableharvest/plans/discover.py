@@ -39,7 +39,11 @@ def catalog_from_pages(parsed: DataFrame, base_url: str = urls.DEFAULT_BASE_URL,
 def discover_catalog(spark: SparkSession, crawl: DataFrame, out_path: str,
                      base_url: str = urls.DEFAULT_BASE_URL, years=None) -> DataFrame:
     """Whole discovery: write the catalog partitioned by year (replacing) and read it back."""
-    parsed = parse_crawl(crawl)
+    return discover_catalog_from_parsed(spark, parse_crawl(crawl), out_path, base_url, years)
+
+
+def discover_catalog_from_parsed(spark: SparkSession, parsed: DataFrame, out_path: str,
+                                 base_url: str = urls.DEFAULT_BASE_URL, years=None) -> DataFrame:
     catalog = catalog_from_pages(parsed, base_url, years)
     return writers.replace_table(spark, catalog, out_path, schemas.CATALOG, partition_by=["year"])
 

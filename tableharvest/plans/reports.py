@@ -18,11 +18,20 @@ from pyspark.sql import functions as F
 from tableharvest import schemas
 from tableharvest.functions import urls
 from tableharvest.operators import catalog as cat
+from tableharvest.operators import corpus
+from tableharvest.operators import fetch_stats as fs
+from tableharvest.operators import graph
+from tableharvest.operators import ingest as ing
 from tableharvest.operators import links as lnk
+from tableharvest.operators import logs as lg
 from tableharvest.operators import pages as pg
+from tableharvest.operators import payloads as pay
+from tableharvest.operators import registry as reg
 from tableharvest.plans import discover as disc
-from tableharvest.session import materialize, work_path
-from tableharvest.sources import tables, writers
+from tableharvest.plans import ingest as ingest_job
+from tableharvest.session import fresh_path, materialize, work_path
+from tableharvest.sources import download_log, tables, writers
+from tableharvest.sources import registry_store as reg_io
 
 BASE_URL = urls.DEFAULT_BASE_URL
 # Run time used by reports that take one: after the last recorded run.
@@ -151,5 +160,334 @@ def title_changes_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return lnk.title_changes_across_years(_links(spark, data_dir)[2])
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_ = schemas
+def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.reachable_pages(_parsed(spark, data_dir))
+
+
+def crawl_coverage_by_year(spark: SparkSession, data_dir: str, min_size: int = 5000) -> DataFrame:
+    parsed, catalog, links = _links(spark, data_dir)
+    workbooks = tables.workbook_responses(spark, data_dir)
+    years = catalog.select("year").distinct()
+    menus = parsed.where(cat.is_menu_url(F.col("url"))).select(
+        F.concat(F.lit("d"), F.regexp_extract("url", urls.MENU_URL_PATTERN, 1)).alias("year"), "url"
+    ).groupBy("year").agg(F.count_distinct("url").alias("menus"))
+    pages = parsed.select(F.col("url").alias("_p"), F.lit(True).alias("_has_page"))
+    listed = catalog.join(pages, F.col("url") == F.col("_p"), "left").groupBy("year").agg(
+        F.count(F.lit(1)).alias("listed"), F.count_if(F.col("_has_page").isNotNull()).alias("pages_retrieved")
+    )
+    requested = workbooks.groupBy("url").agg(
+        F.max(F.when((F.col("status_code") == 200) & (F.octet_length("content") >= min_size), 1).otherwise(0))
+        .alias("_ok")
+    )
+    resolved = links.where(F.col("excel_url").isNotNull()).join(
+        requested, F.col("excel_url") == requested["url"], "left"
+    ).groupBy("year").agg(
+        F.count(F.lit(1)).alias("resolved"),
+        F.count_if(F.col("_ok").isNotNull()).alias("requested"),
+        F.count_if(F.col("_ok") == 1).alias("fetched_ok"),
+    )
+    out = years.join(menus, "year", "left").join(listed, "year", "left").join(resolved, "year", "left")
+    return out.select(
+        "year",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("menus", "listed", "pages_retrieved", "resolved", "requested", "fetched_ok")],
+    )
+
+
+def recrawl_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, catalog, links = _links(spark, data_dir)
+    return fs.recrawl_candidates(
+        catalog, links, tables.crawl_responses(spark, data_dir), tables.workbook_responses(spark, data_dir),
+        RUN_TS,
+    )
+
+
+# Workbook responses ------------------------------------------------------
+
+def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The de-duplicated response log, written as a table."""
+    workbooks = tables.workbook_responses(spark, data_dir)
+    full = pay.dedupe_full(workbooks)
+    writers.replace_table(spark, full, work_path(spark, "workbook_responses_unique"))
+    return pay.dedupe_responses(workbooks)
+
+
+def payload_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.payload_signatures(tables.workbook_responses(spark, data_dir))
+
+
+def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.validate_payloads(tables.workbook_responses(spark, data_dir))
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected bodies with their reason, stored in a quarantine table (never the tree)."""
+    workbooks = tables.workbook_responses(spark, data_dir)
+    rejected = pay.payload_quarantine(workbooks)
+    bodies = pay.dedupe_by_id(workbooks.select("response_id", "content"))
+    stored = writers.replace_table(
+        spark, rejected.join(bodies, "response_id"), work_path(spark, "payload_quarantine")
+    )
+    return stored.drop("content")
+
+
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.fetch_outcomes(tables.workbook_responses(spark, data_dir))
+
+
+def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.retry_effectiveness(pay.fetch_outcomes(tables.workbook_responses(spark, data_dir)))
+
+
+def fetch_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.fetch_error_profile(tables.crawl_responses(spark, data_dir), tables.workbook_responses(spark, data_dir))
+
+
+def fetch_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.fetch_latency_quantiles(tables.workbook_responses(spark, data_dir))
+
+
+def payload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.payload_size_quantiles(tables.workbook_responses(spark, data_dir))
+
+
+def distinct_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.distinct_urls_approx(tables.workbook_responses(spark, data_dir))
+
+
+def slowest_fetches_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.slowest_fetches_topk(tables.workbook_responses(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.late_arrivals(tables.crawl_responses(spark, data_dir), tables.workbook_responses(spark, data_dir))
+
+
+def hot_url_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.hot_url_share(tables.workbook_responses(spark, data_dir))
+
+
+def validate_response_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of both logs, with the violating rows stored in a quarantine table."""
+    crawl = tables.crawl_responses(spark, data_dir)
+    workbooks = tables.workbook_responses(spark, data_dir)
+    found = materialize(fs.validate_response_logs(crawl, workbooks))
+    ids = found.select("source", "response_id").distinct()
+    bad_pages = crawl.join(ids.where(F.col("source") == "page").select("response_id"), "response_id")
+    bad_books = workbooks.join(ids.where(F.col("source") == "workbook").select("response_id"), "response_id")
+    bad_pages.write.mode("overwrite").parquet(work_path(spark, "quarantine/crawl_responses"))
+    bad_books.write.mode("overwrite").parquet(work_path(spark, "quarantine/workbook_responses"))
+    return found
+
+
+# Stored files and the registry -------------------------------------------
+
+def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.read_registry(tables.hash_registry(spark, data_dir))
+
+
+def content_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.content_hashes(tables.stored_files(spark, data_dir))
+
+
+def workbook_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.workbook_properties(tables.stored_files(spark, data_dir))
+
+
+def sheet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.sheet_counts(tables.stored_files(spark, data_dir))
+
+
+def scan_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.inventory(tables.stored_files(spark, data_dir))
+
+
+def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.duplicate_payloads(tables.stored_files(spark, data_dir))
+
+
+def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed registry; invalid entries are also stored in a quarantine table."""
+    typed = materialize(_registry(spark, data_dir))
+    typed.where(~F.col("valid")).write.mode("overwrite").parquet(work_path(spark, "quarantine/hash_registry"))
+    return typed
+
+
+def latest_registry(spark: SparkSession, data_dir: str, by: str = "seq") -> DataFrame:
+    return reg.latest_registry(_registry(spark, data_dir), by).drop("download_date")
+
+
+def check_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.check_registry(tables.stored_files(spark, data_dir), _registry(spark, data_dir))
+
+
+def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.changed_files(tables.stored_files(spark, data_dir), _registry(spark, data_dir))
+
+
+def backfill_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.backfill_registry(tables.stored_files(spark, data_dir), _registry(spark, data_dir), RUN_TS)
+
+
+def append_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the backfill entries to a stored copy of the registry, twice.
+
+    The second append is a rerun with the same entries and adds nothing.
+    """
+    registry = _registry(spark, data_dir)
+    target = fresh_path(spark, "registry")
+    registry.select(*[f.name for f in schemas.REGISTRY.fields]).write.parquet(target)
+    entries = materialize(reg.backfill_registry(tables.stored_files(spark, data_dir), registry, RUN_TS))
+    for _ in range(2):
+        reg_io.append_entries(spark, entries, target)
+    return spark.read.schema(schemas.REGISTRY).parquet(target)
+
+
+def orphan_registry_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.orphan_registry_entries(_registry(spark, data_dir), tables.stored_files(spark, data_dir))
+
+
+def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.file_version_history(_registry(spark, data_dir))
+
+
+def registry_ts_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.registry_ts_disagreement(_registry(spark, data_dir))
+
+
+# Download logs -----------------------------------------------------------
+
+def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.combine_logs(tables.run_logs(spark, data_dir))
+
+
+def combine_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _combined(spark, data_dir)
+
+
+def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.status_counts(_combined(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.run_summary(_combined(spark, data_dir))
+
+
+def consecutive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.consecutive_failures(_combined(spark, data_dir))
+
+
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.stale_tables(_combined(spark, data_dir))
+
+
+def error_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.error_message_counts(_combined(spark, data_dir))
+
+
+def run_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.run_duration_stats(_combined(spark, data_dir))
+
+
+def verify_stored_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.verify_stored_checksums(tables.stored_files(spark, data_dir), _combined(spark, data_dir))
+
+
+# Ingest ------------------------------------------------------------------
+
+def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    links = _links(spark, data_dir)[2]
+    return ing.number_rows(links).select("menu_url", "link_pos", "menu_seq", "row_index")
+
+
+def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    links = _links(spark, data_dir)[2]
+    plan = ingest_job.plan_links(links, tables.stored_files(spark, data_dir))
+    return plan.select("row_index", "file_path", "excel_url", "action")
+
+
+def path_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path ownership over the recorded fetches, before any file is stored."""
+    links = _links(spark, data_dir)[2]
+    workbooks = tables.workbook_responses(spark, data_dir)
+    nothing_stored = spark.createDataFrame([], schemas.STORED_FILES)
+    plan = ingest_job.plan_links(links, nothing_stored)
+    owned = ing.path_owners(ing.link_outcomes(plan, pay.fetch_outcomes(workbooks)))
+    return ing.path_owner_report(owned)
+
+
+def _ingest(spark: SparkSession, data_dir: str, state_root: str | None = None) -> tuple[DataFrame, str]:
+    links = _links(spark, data_dir)[2]
+    root = state_root or fresh_path(spark, "ingest")
+    rows = ingest_job.ingest(
+        spark, links, tables.workbook_responses(spark, data_dir), tables.stored_files(spark, data_dir),
+        _registry(spark, data_dir), root, RUN_TS,
+    )
+    return rows, root
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir)[0]
+
+
+def write_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, root = _ingest(spark, data_dir)
+    manifest = spark.read.parquet(f"{root}/manifest")
+    return manifest.where("written").select("file_path", "size", "md5")
+
+
+def write_download_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, root = _ingest(spark, data_dir)
+    path = f"{root}/logs/{download_log.log_file_name(RUN_TS)}"
+    log = download_log.read_download_log(spark, path, schemas.DOWNLOAD_LOG)
+    return log.select("row_index", "processing_status", "file_path", "checksum")
+
+
+def harvest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl to catalog, links, stored workbooks, log and registry in one run; returns the log rows."""
+    from tableharvest.plans import harvest
+
+    return harvest.harvest(spark, data_dir, fresh_path(spark, "harvest"), RUN_TS)
+
+
+def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tableharvest.plans import harvest
+
+    return harvest.replay_runs(spark, data_dir, fresh_path(spark, "replay"))
+
+
+# Repository audits -------------------------------------------------------
+
+def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.corpus_lines(tables.repo_texts(spark, data_dir))
+
+
+def rule_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.rule_findings(tables.repo_texts(spark, data_dir))
+
+
+def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scan summary; summary and findings are also written as a JSON report."""
+    docs = tables.repo_texts(spark, data_dir)
+    findings = materialize(corpus.rule_findings(docs))
+    summary = materialize(corpus.findings_summary(docs, findings))
+    report = work_path(spark, "scan_report")
+    writers.write_json_report(summary, f"{report}/summary")
+    findings.orderBy("path", "line_no", "category").write.mode("overwrite").json(f"{report}/findings")
+    return summary
+
+
+def markdown_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.markdown_links(tables.repo_texts(spark, data_dir))
+
+
+def heading_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.heading_anchors(tables.repo_texts(spark, data_dir))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.broken_links(tables.repo_texts(spark, data_dir))
+
+
+def function_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.function_docs(tables.repo_texts(spark, data_dir))
