@@ -22,7 +22,7 @@ def read_registry(raw: DataFrame) -> DataFrame:
     ``yyyy-MM-dd`` and ``yyyy-MM-dd HH:mm:ss`` read as UTC.
     """
     good_hash = F.coalesce(F.col("hash").rlike(HASH_PATTERN), F.lit(False))
-    date = F.try_to_date(F.col("download_date"), F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(F.col("download_date"), "yyyy-MM-dd")
     ts = text.parse_utc(F.col("entry_time"), "yyyy-MM-dd HH:mm:ss")
     typed = raw.select(
         "entry_seq",
