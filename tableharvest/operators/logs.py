@@ -188,3 +188,56 @@ def verify_stored_checksums(files: DataFrame, combined: DataFrame) -> DataFrame:
         F.col("l.file_size").alias("logged_size"),
         (F.col("l.file_size") == F.col("file_size")).alias("size_matches"),
     )
+
+
+STATUS_KEY = ["year", "file_path"]
+
+
+def status_batch(combined: DataFrame) -> DataFrame:
+    """One status row per key from a batch of log rows, in the form the status table keeps."""
+    success = F.col("processing_status") == "success"
+    return combined.groupBy(*STATUS_KEY).agg(
+        F.max_by(F.struct("table_number", "processing_status", "error_message"),
+                 F.struct("run_ts", "row_index")).alias("last"),
+        F.max(F.struct("run_ts", "row_index")).alias("last_order"),
+        F.max_by(F.struct("download_timestamp", "checksum"),
+                 F.when(success, F.struct("download_timestamp", "run_ts", "row_index"))).alias("ok"),
+        F.max(F.when(success, F.struct("download_timestamp", "run_ts", "row_index"))).alias("ok_order"),
+        F.array_sort(F.collect_set("log_file")).alias("logs"),
+    )
+
+
+def merge_status(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch into the status table: newer rows win, log sets are unioned.
+
+    The merge is idempotent (merging a log twice changes nothing) and does
+    not depend on the order of batches.
+    """
+    s, b = state.alias("s"), batch.alias("b")
+    joined = s.join(b, STATUS_KEY, "full_outer")
+
+    def newer(value: str, order: str) -> F.Column:
+        take_b = F.col(f"s.{order}").isNull() | (F.col(f"b.{order}") > F.col(f"s.{order}"))
+        return F.when(F.col(f"b.{order}").isNotNull() & take_b, F.col(f"b.{value}")).otherwise(F.col(f"s.{value}"))
+
+    return joined.select(
+        *STATUS_KEY,
+        newer("last", "last_order").alias("last"),
+        newer("last_order", "last_order").alias("last_order"),
+        newer("ok", "ok_order").alias("ok"),
+        newer("ok_order", "ok_order").alias("ok_order"),
+        F.array_sort(F.array_union(F.coalesce(F.col("s.logs"), F.array().cast("array<string>")),
+                                   F.coalesce(F.col("b.logs"), F.array().cast("array<string>")))).alias("logs"),
+    )
+
+
+def status_view(state: DataFrame) -> DataFrame:
+    return state.select(
+        *STATUS_KEY,
+        F.col("last.table_number").alias("table_number"),
+        F.col("last.processing_status").alias("last_status"),
+        F.col("last.error_message").alias("last_error"),
+        F.col("ok.download_timestamp").alias("last_success_ts"),
+        F.col("ok.checksum").alias("last_checksum"),
+        F.size("logs").cast("bigint").alias("runs"),
+    )

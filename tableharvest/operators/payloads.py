@@ -108,7 +108,11 @@ def fetch_outcomes(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES,
     insensitive to them; the attempts are grouped without a separate
     de-duplication shuffle.
     """
-    a = classified_attempts(responses, min_size)
+    return outcomes_from_attempts(classified_attempts(responses, min_size), max_retries)
+
+
+def outcomes_from_attempts(a: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+    """Outcomes from classified attempts (see ``classified_attempts``)."""
     counted = f"attempt BETWEEN 1 AND {int(max_retries)}"
     order = "named_struct('a', attempt, 'r', response_id)"
     decider = f"named_struct('attempt', attempt, 'kind', kind, 'response_id', response_id, 'size', size, 'md5', md5)"

@@ -491,3 +491,15 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def function_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.function_docs(tables.repo_texts(spark, data_dir))
+
+
+def table_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every log into a fresh status table in run order, then replay the last log."""
+    from tableharvest.plans import status
+
+    combined = materialize(_combined(spark, data_dir))
+    root = fresh_path(spark, "table_status")
+    status.merge_logs_in_order(spark, combined, root)
+    last = combined.groupBy("log_file").agg(F.max("run_ts").alias("t")).orderBy(F.col("t").desc()).limit(1)
+    replayed = status.merge_log(spark, combined.join(last.select("log_file"), "log_file"), root)
+    return lg.status_view(replayed)
