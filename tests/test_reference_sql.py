@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from tableharvest.operators import sql as reference_sql
+from tableharvest.plans import sql as reference_sql
 from tableharvest.plans import reports
 
 TABLES = ["crawl_responses", "workbook_responses", "run_logs", "stored_files", "hash_registry", "repo_texts"]
