@@ -224,9 +224,10 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected bodies with their reason, stored in a quarantine table (never the tree)."""
     workbooks = tables.workbook_responses(spark, data_dir)
     rejected = pay.payload_quarantine(workbooks)
-    bodies = pay.dedupe_by_id(workbooks.select("response_id", "content"))
+    # Rejected rows are few: attach their bodies first, then drop repeated log rows.
+    bodies = rejected.join(workbooks.select("response_id", "content"), "response_id")
     stored = writers.replace_table(
-        spark, rejected.join(bodies, "response_id"), work_path(spark, "payload_quarantine")
+        spark, pay.dedupe_by_id(bodies), work_path(spark, "payload_quarantine")
     )
     return stored.drop("content")
 
