@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableharvest.functions import text, urls
@@ -148,11 +148,12 @@ def duplicate_catalog_entries(catalog: DataFrame) -> DataFrame:
 def catalog_year_diff(catalog: DataFrame) -> DataFrame:
     """Tables added, dropped and retained between consecutive present years."""
     numbers = catalog.where(F.col("table_number").isNotNull()).select("year", "table_number").distinct()
-    years = numbers.select("year").distinct()
-    ordered = row_index(years, [F.substring("year", 2, 2).cast("int"), F.col("year")], "_i")
-    prev = ordered.alias("cur").join(
-        ordered.alias("prv"), F.col("prv._i") == F.col("cur._i") - 1
-    ).select(F.col("cur.year").alias("year"), F.col("prv.year").alias("previous_year"))
+    # Year keys are "d" and two digits, so there are at most 100 of them: a
+    # window over the distinct years alone is bounded whatever the data size.
+    by_digits = Window.orderBy(F.substring("year", 2, 2).cast("int"), F.col("year"))
+    prev = numbers.select("year").distinct().select(
+        "year", F.lag("year").over(by_digits).alias("previous_year")
+    ).where(F.col("previous_year").isNotNull())
     previous_sets = numbers.join(
         prev.select(F.col("previous_year").alias("year"), F.col("year").alias("next_year")), "year"
     ).select(F.col("next_year").alias("year"), "table_number", F.lit(True).alias("in_prev"))

@@ -102,27 +102,30 @@ def classified_attempts(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZ
 
 def fetch_outcomes(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES,
                    min_size: int = pl.DEFAULT_MIN_SIZE) -> DataFrame:
-    """One outcome per request: the first 404 or valid 200 among counted attempts decides.
-
-    Copies of a row carry the same response id, so every aggregate here is
-    insensitive to them; the attempts are grouped without a separate
-    de-duplication shuffle.
-    """
+    """One outcome per request: the first 404 or valid 200 among counted attempts decides."""
     return outcomes_from_attempts(classified_attempts(responses, min_size), max_retries)
 
 
 def outcomes_from_attempts(a: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
-    """Outcomes from classified attempts (see ``classified_attempts``)."""
+    """Outcomes from classified attempts (see ``classified_attempts``).
+
+    Copies of a row share their request id, so one shuffle on ``request_id``
+    serves both steps: dropping copies (grouping by request and response id
+    needs no further exchange) and reducing each request's attempts.
+    Requests hold a handful of attempts, so no group is large even when one
+    URL is requested constantly.
+    """
+    unique = a.repartition("request_id").dropDuplicates(["request_id", "response_id"])
     counted = f"attempt BETWEEN 1 AND {int(max_retries)}"
     order = "named_struct('a', attempt, 'r', response_id)"
     decider = f"named_struct('attempt', attempt, 'kind', kind, 'response_id', response_id, 'size', size, 'md5', md5)"
-    grouped = a.groupBy("request_id").agg(
+    grouped = unique.groupBy("request_id").agg(
         F.first("url").alias("url"),
         F.first("run_id").alias("run_id"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.expr(f"min_by({decider}, {order}) FILTER (WHERE {counted} AND kind <> 'retry')").alias("d"),
         F.expr(f"max_by(cause, {order}) FILTER (WHERE {counted})").alias("last_cause"),
-        F.expr(f"count(DISTINCT response_id) FILTER (WHERE {counted})").alias("counted"),
+        F.expr(f"count(*) FILTER (WHERE {counted})").alias("counted"),
     )
     decided = F.col("d").isNotNull()
     outcome = F.when(F.col("d.kind") == "success", F.lit("success")).when(
