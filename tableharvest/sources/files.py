@@ -29,6 +29,26 @@ def _local_path(uri: str) -> str | None:
     return None
 
 
+def filesystem_of(uri: str):
+    """The pyarrow filesystem holding ``uri`` and the path inside it (local, ``file:`` or remote)."""
+    from pyarrow import fs as pafs
+
+    local = _local_path(uri)
+    if local is not None:
+        return pafs.LocalFileSystem(), os.path.abspath(local)
+    return pafs.FileSystem.from_uri(uri)
+
+
+def list_names(uri: str) -> list[str]:
+    """Names of the entries directly under the folder ``uri``; empty when it does not exist."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = filesystem_of(uri)
+    if filesystem.get_file_info(base).type != pafs.FileType.Directory:
+        return []
+    return [info.base_name for info in filesystem.get_file_info(pafs.FileSelector(base))]
+
+
 def path_exists(uri: str) -> bool:
     """Whether a file or folder exists at ``uri`` (local path, ``file:`` or any pyarrow scheme)."""
     local = _local_path(uri)

@@ -9,31 +9,22 @@ upsert is idempotent.  With a transactional table format available, a
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{12})$")
-
+from tableharvest.sources import files as file_io
 
-def _local(uri: str) -> str:
-    for prefix in ("file://", "file:"):
-        if uri.startswith(prefix):
-            return uri[len(prefix):]
-    return uri
+_VERSION = re.compile(r"^v(\d{12})$")
 
 
 def versions(root: str) -> list[int]:
     """Complete versions (those with a success marker), oldest first."""
-    local = _local(root)
-    if not os.path.isdir(local):
-        return []
     out = []
-    for name in os.listdir(local):
+    for name in file_io.list_names(root):
         m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(local, name, "_SUCCESS")):
+        if m and file_io.path_exists(f"{root}/{name}/_SUCCESS"):
             out.append(int(m.group(1)))
     return sorted(out)
 
