@@ -7,7 +7,7 @@ same stage that reads them, so shuffles move digests rather than payloads.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableharvest import schemas
@@ -213,3 +213,80 @@ def duplicate_payloads(files: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("file_path")).alias("file_paths"),
     )
     return grouped.where(F.col("paths") >= 2)
+
+
+# Declared content types of workbook responses and the container each implies.
+DECLARED_FORMATS = {
+    "application/vnd.ms-excel": "xls",
+    "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet": "xlsx",
+    "text/html": "unknown",
+}
+
+
+def content_type_mismatches(responses: DataFrame) -> DataFrame:
+    """Status-200 bodies per host, declared type and detected container, with whether they agree.
+
+    The declared type is lower-cased without parameters (``; charset=…``).
+    ``consistent`` is null when the declared type names no container (such
+    as ``application/octet-stream``), so a generic type is not called wrong.
+    Each response id counts once.
+    """
+    declared = F.lower(F.trim(F.substring_index(F.col("content_type"), ";", 1)))
+    implied = F.lit(None).cast("string")
+    for mime, fmt in DECLARED_FORMATS.items():
+        implied = F.when(declared == mime, F.lit(fmt)).otherwise(implied)
+    narrow = responses.where(F.col("status_code") == 200).select(
+        "response_id",
+        urls.host(F.col("url")).alias("host"),
+        declared.alias("content_type"),
+        pl.detected_format(F.col("content")).alias("detected_format"),
+        implied.alias("_implied"),
+    )
+    return dedupe_by_id(narrow).groupBy("host", "content_type", "detected_format").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.first("_implied", ignorenulls=True).alias("_implied"),
+    ).select(
+        "host", "content_type", "detected_format", "responses",
+        F.when(F.col("_implied").isNotNull(), F.col("_implied") == F.col("detected_format")).alias("consistent"),
+    )
+
+
+def workbook_content_changes(outcomes: DataFrame) -> DataFrame:
+    """Per workbook URL: successful requests, distinct contents and how often the content changed.
+
+    Successes are taken in time order (first fetch time, then request id);
+    ``changes`` counts successes whose MD5 differs from the previous
+    success's.  One URL may be requested constantly, so the ordered pass runs
+    in two levels: changes inside each (url, UTC day), then a window over each
+    URL's days (at most one row per calendar day) adds a change wherever a
+    day starts with other content than the previous active day ended with.
+    """
+    ok = outcomes.where(F.col("outcome") == "success").select(
+        "url", "request_id", "first_fetched_at", "md5", F.to_date("first_fetched_at").alias("day")
+    )
+    order = F.struct("first_fetched_at", "request_id")
+    within = Window.partitionBy("url", "day").orderBy("first_fetched_at", "request_id")
+    marked = ok.withColumn("_prev", F.lag("md5").over(within))
+    days = marked.groupBy("url", "day").agg(
+        F.count(F.lit(1)).alias("successes"),
+        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("md5"))).alias("changes"),
+        F.min_by("md5", order).alias("first_md5"),
+        F.max_by("md5", order).alias("last_md5"),
+        F.min("first_fetched_at").alias("first_ok"),
+        F.max_by("first_fetched_at", order).alias("last_ok"),
+    )
+    by_day = Window.partitionBy("url").orderBy("day")
+    linked = days.withColumn(
+        "_boundary", F.coalesce(F.lag("last_md5").over(by_day) != F.col("first_md5"), F.lit(False)).cast("int")
+    )
+    per_url = linked.groupBy("url").agg(
+        F.sum("successes").cast("bigint").alias("successes"),
+        (F.sum("changes") + F.sum("_boundary")).cast("bigint").alias("changes"),
+        F.min("first_ok").alias("first_success"),
+        F.max_by(F.struct("last_ok", "last_md5"), "day").alias("_last"),
+    )
+    versions = ok.groupBy("url").agg(F.count_distinct("md5").alias("versions"))
+    return per_url.join(versions, "url").select(
+        "url", "successes", "versions", "changes", "first_success",
+        F.col("_last.last_ok").alias("last_success"), F.col("_last.last_md5").alias("last_md5"),
+    )

@@ -236,6 +236,16 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.fetch_outcomes(tables.workbook_responses(spark, data_dir))
 
 
+def content_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared content types of 200 responses against the container their bytes show."""
+    return pay.content_type_mismatches(tables.workbook_responses(spark, data_dir))
+
+
+def workbook_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each workbook URL served new content across its successful requests."""
+    return pay.workbook_content_changes(pay.fetch_outcomes(tables.workbook_responses(spark, data_dir)))
+
+
 def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.retry_effectiveness(pay.fetch_outcomes(tables.workbook_responses(spark, data_dir)))
 

@@ -105,3 +105,27 @@ def test_fetch_outcomes_rules(spark):
         2: ("not_found", 1, "File not found (404 Not Found)", None),
         3: ("failed", 5, "timeout", None),
     }
+
+
+def test_workbook_content_changes_across_days(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 3, 1, 23, 0)
+    rows = [
+        # url a: same content twice on day 1, new content on day 3 (day 2 idle), back to the first on day 3.
+        (1, "a", "success", t, "m1"),
+        (2, "a", "success", t + dt.timedelta(minutes=30), "m1"),
+        (3, "a", "failed", t + dt.timedelta(hours=2), None),
+        (4, "a", "success", t + dt.timedelta(days=2), "m2"),
+        (5, "a", "success", t + dt.timedelta(days=2, minutes=1), "m1"),
+        # url b: a single success; ties on time are ordered by request id.
+        (7, "b", "success", t, "x"),
+        (6, "b", "success", t, "y"),
+    ]
+    outcomes = spark.createDataFrame(rows, "request_id bigint, url string, outcome string, "
+                                           "first_fetched_at timestamp, md5 string")
+    got = {r["url"]: tuple(r)[1:] for r in pay.workbook_content_changes(outcomes).collect()}
+    assert got == {
+        "a": (4, 2, 2, t, t + dt.timedelta(days=2, minutes=1), "m1"),
+        "b": (2, 2, 1, t, t, "x"),
+    }
