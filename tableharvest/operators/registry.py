@@ -130,19 +130,15 @@ def number_new_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
 
     Null hashes are dropped and repeats kept.
     """
-    start = registry.agg(F.coalesce(F.max("entry_seq"), F.lit(0)).alias("_start"))
+    # The old maximum is a scalar subquery: computed once, attached without a join.
+    start = registry.agg(F.coalesce(F.max("entry_seq"), F.lit(0))).scalar()
     new = row_index(
         entries.where(F.col("hash").isNotNull()).select("file_path", "hash", "download_date", "entry_ts"),
         [F.col("file_path"), F.col("hash")], "_n",
     )
-    # The one-row maximum is joined on a constant key.
-    numbered = new.withColumn("_k", F.lit(1)).join(
-        F.broadcast(start.withColumn("_k", F.lit(1))), "_k"
-    ).select(
-        (F.col("_start") + F.col("_n")).alias("entry_seq"), "file_path", "hash",
-        "download_date", "entry_ts",
+    return new.select(
+        (start + F.col("_n")).alias("entry_seq"), "file_path", "hash", "download_date", "entry_ts",
     )
-    return numbered
 
 
 def append_registry(registry: DataFrame, entries: DataFrame) -> DataFrame:

@@ -505,7 +505,7 @@ def function_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every log into a fresh status table in run order, then replay the last log."""
+    """Merge every log into a fresh status table, then replay the last log (a no-op by design)."""
     from tableharvest.plans import status
 
     combined = materialize(_combined(spark, data_dir))

@@ -38,8 +38,18 @@ def merge_log(spark: SparkSession, combined: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(batch.schema).parquet(f"{root}/v{n}")
 
 
-def merge_logs_in_order(spark: SparkSession, combined: DataFrame, root: str) -> DataFrame:
-    """Merge each log in run order; the loop runs once per run, each merge is distributed."""
+def merge_logs_in_order(spark: SparkSession, combined: DataFrame, root: str, per_log: bool = False) -> DataFrame:
+    """Merge the logs in ``combined`` into the status table at ``root``.
+
+    Each key keeps the row of its latest run and the union of the logs that
+    touched it, so the merge is associative, commutative and idempotent:
+    merging every log in one pass leaves exactly the table that merging them
+    one by one in run order leaves, with one job instead of one per log.
+    ``per_log=True`` merges them one at a time in run order, as a sequence of
+    runs would; the loop then runs once per log, each merge distributed.
+    """
+    if not per_log:
+        return lg.status_view(merge_log(spark, combined, root))
     runs = combined.groupBy("log_file").agg(F.min("run_ts").alias("t")).orderBy("t", "log_file").collect()
     state = None
     for run in runs:
