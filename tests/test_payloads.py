@@ -129,3 +129,34 @@ def test_workbook_content_changes_across_days(spark):
         "a": (4, 2, 2, t, t + dt.timedelta(days=2, minutes=1), "m1"),
         "b": (2, 2, 1, t, t, "x"),
     }
+
+
+def test_response_log_rules(spark):
+    import datetime as dt
+
+    from tableharvest import schemas
+    from tableharvest.operators import fetch_stats as fs
+
+    t = dt.datetime(2024, 1, 1)
+    later = t + dt.timedelta(seconds=5)
+    ok = (None, 200, b"x", None, t, later, 0.5)
+    rows = [
+        (1, *ok),
+        (2, 0, 200, b"x", None, t, later, 0.5),  # attempt_range
+        (3, 1, 700, b"x", None, t, later, 0.5),  # status_range
+        (4, 1, None, b"x", "reset", t, later, 0.5),  # transport_body
+        (5, 1, None, None, None, t, later, 0.5),  # missing_error
+        (6, 1, 200, b"x", None, t, later, -1.0),  # negative_elapsed
+        (7, 1, 200, b"x", None, later, t, 0.5),  # recorded_before_fetch
+        (8, *ok), (8, *ok),  # an exact repeat is fine
+        (9, *ok), (9, 1, 503, b"x", None, t, later, 0.5),  # conflicting_repeat
+    ]
+    crawl = spark.createDataFrame(
+        [(rid, 18, f"u{rid}", 1 if attempt is None else attempt, status, body, err, f, r, e)
+         for rid, attempt, status, body, err, f, r, e in rows],
+        schemas.CRAWL_RESPONSES,
+    )
+    books = spark.createDataFrame([], schemas.WORKBOOK_RESPONSES)
+    got = sorted((r["response_id"], r["rule"]) for r in fs.validate_response_logs(crawl, books).collect())
+    assert got == [(2, "attempt_range"), (3, "status_range"), (4, "transport_body"), (5, "missing_error"),
+                   (6, "negative_elapsed"), (7, "recorded_before_fetch"), (9, "conflicting_repeat")]
