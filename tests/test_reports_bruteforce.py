@@ -223,3 +223,99 @@ def test_crawl_coverage_by_year(spark, folder, catalog, links):
         )
     got = {r["year"]: tuple(r)[1:] for r in reports.crawl_coverage_by_year(spark, folder).collect()}
     assert got == expected
+
+
+def _valid_workbook(url, content):
+    if content is None or len(content) < 5000:
+        return False
+    seg = re.sub(r"[?#].*$", "", url).rsplit("/", 1)[-1]
+    ext = seg.rsplit(".", 1)[-1].lower() if "." in seg else None
+    if ext == "xlsx":
+        return content.startswith(b"PK")
+    return content.startswith(b"PK") or content.startswith(bytes.fromhex("D0CF11E0"))
+
+
+def test_recrawl_candidates(spark, folder, catalog, links):
+    import datetime as dt
+
+    cutoff = reports.RUN_TS - dt.timedelta(days=56)
+    page_ok, book_ok = {}, {}
+    for r in _raw(folder, "crawl_responses"):
+        if r["status_code"] == 200 and r["body"] and r["attempt"] <= 5:
+            page_ok[r["url"]] = max(page_ok.get(r["url"], r["fetched_at"]), r["fetched_at"])
+    for r in _raw(folder, "workbook_responses"):
+        if r["status_code"] == 200 and _valid_workbook(r["url"], r["content"]):
+            book_ok[r["url"]] = max(book_ok.get(r["url"], r["fetched_at"]), r["fetched_at"])
+    expected = {}
+    for kind, urls, seen in (("page", {r["url"] for r in catalog}, page_ok),
+                             ("workbook", {r["excel_url"] for r in links if r["excel_url"]}, book_ok)):
+        for u in urls:
+            last = seen.get(u)
+            if last is None:
+                expected[(kind, u)] = (None, "never_ok")
+            elif last < cutoff:
+                expected[(kind, u)] = (last, "stale")
+    got = {(r["kind"], r["url"]): (r["last_ok"], r["reason"]) for r in reports.recrawl_candidates(spark, folder).collect()}
+    assert got == expected
+
+
+def test_payload_size_quantiles(spark, folder):
+    groups = collections.defaultdict(list)
+    for r in _unique_by_id(_raw(folder, "workbook_responses")):
+        if r["status_code"] == 200 and _valid_workbook(r["url"], r["content"]):
+            m = re.search(r"/d(\d{2})", re.sub(r"^[a-z]+://[^/]*", "", re.sub(r"[?#].*$", "", r["url"])))
+            fmt = "xls" if r["content"].startswith(bytes.fromhex("D0CF11E0")) else "xlsx"
+            groups[(f"d{m.group(1)}" if m else None, fmt)].append(len(r["content"]))
+    got = reports.payload_size_quantiles(spark, folder).collect()
+    assert {(r["year"], r["format"]) for r in got} == set(groups)
+    for r in got:
+        sizes = groups[(r["year"], r["format"])]
+        assert (r["payloads"], r["total_bytes"]) == (len(sizes), sum(sizes))
+        assert _rank_ok(sizes, 0.5, r["p50"]) and _rank_ok(sizes, 0.95, r["p95"])
+
+
+def _zip_facts(path, content):
+    import io
+    import xml.etree.ElementTree as ET
+    import zipfile
+
+    props = {k: None for k in ("creator", "last_modified_by", "created", "modified", "title")}
+    sheets = None
+    if not path.lower().endswith(".xlsx"):
+        return props, sheets
+    names = {"creator": "{http://purl.org/dc/elements/1.1/}creator",
+             "title": "{http://purl.org/dc/elements/1.1/}title",
+             "last_modified_by": "{http://schemas.openxmlformats.org/package/2006/metadata/core-properties}lastModifiedBy",
+             "created": "{http://purl.org/dc/terms/}created",
+             "modified": "{http://purl.org/dc/terms/}modified"}
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            try:
+                root = ET.fromstring(z.read("docProps/core.xml"))
+                for key, tag in names.items():
+                    found = root.find(tag)
+                    props[key] = found.text if found is not None and found.text else None
+            except Exception:
+                props = {k: None for k in props}
+            try:
+                book = ET.fromstring(z.read("xl/workbook.xml"))
+                # Element names are compared without their namespace: some writers omit it.
+                local = lambda tag: tag.rsplit("}", 1)[-1]
+                holders = [e for e in book.iter() if local(e.tag) == "sheets"]
+                sheets = sum(1 for h in holders for c in h if local(c.tag) == "sheet")
+            except Exception:
+                sheets = None
+    except Exception:
+        pass
+    return props, sheets
+
+
+def test_workbook_properties_and_sheet_counts(spark, folder):
+    stored = _raw(folder, "stored_files")
+    expected = {r["file_path"]: _zip_facts(r["file_path"], r["content"]) for r in stored}
+    props = {r["file_path"]: r.asDict() for r in reports.workbook_properties(spark, folder).collect()}
+    sheets = {r["file_path"]: r["number_of_sheets"] for r in reports.sheet_counts(spark, folder).collect()}
+    assert set(props) == set(expected) == set(sheets)
+    for path, (p, n) in expected.items():
+        assert {k: props[path][k] for k in p} == p, path
+        assert sheets[path] == n, path
