@@ -35,11 +35,9 @@ def _path(r):
     return f"{r['year']}/chapter_{c}/subchapter_{ccc}/{r['year']}_tabn{n}.{ext}"
 
 
-@pytest.fixture(scope="module")
-def expected(spark, folder):
+def _recompute(spark, folder, stored):
     links = [r.asDict() for r in reports.resolve_workbook_links(spark, folder).collect()]
     links.sort(key=lambda r: (r["menu_seq"], r["link_pos"]))
-    stored = {r["file_path"]: r["content"] for r in pq.read_table(f"{folder}/stored_files.parquet").to_pylist()}
     latest = {}
     for o in reports.fetch_outcomes(spark, folder).collect():
         key = (o["first_fetched_at"], o["request_id"])
@@ -77,12 +75,30 @@ def expected(spark, folder):
             owner[row["file_path"]] = row
     for row in rows:
         first = owner.get(row["file_path"])
-        if first is not None and row["row_index"] > first["row_index"] and row["action"] != "missing_url":
+        row["owner_row"] = first["row_index"] if first is not None else None
+        row["collision"] = (first is not None and row["row_index"] > first["row_index"]
+                            and row["action"] != "missing_url")
+        if row["collision"]:
             row.update(processing_status="skipped", error_message="File already exists",
                        checksum=first["checksum"], file_size=first["file_size"])
     return rows, owner
 
 
+@pytest.fixture(scope="module")
+def expected(spark, folder):
+    stored = {r["file_path"]: r["content"] for r in pq.read_table(f"{folder}/stored_files.parquet").to_pylist()}
+    return _recompute(spark, folder, stored)
+
+
+def test_path_owners_before_anything_is_stored(spark, folder):
+    rows, _ = _recompute(spark, folder, {})
+    shared = {p for p in {r["file_path"] for r in rows} if sum(1 for r in rows if r["file_path"] == p) >= 2}
+    want = sorted((r["row_index"], r["file_path"], r["owner_row"], r["collision"])
+                  for r in rows if r["file_path"] in shared)
+    got = sorted(tuple(r) for r in reports.path_owners(spark, folder).collect())
+    assert got == want
+
+
 def test_artifact_paths(spark, folder):
     got = reports.artifact_paths(spark, folder).collect()
     assert all(r["file_path"] == _path(r) for r in got)
