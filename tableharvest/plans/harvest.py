@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tableharvest.functions import urls
 from tableharvest.operators import logs as lg
+from tableharvest.operators import payloads as pay
 from tableharvest.operators import registry as reg
 from tableharvest.plans import discover as disc
 from tableharvest.plans import ingest as ingest_job
@@ -50,15 +51,21 @@ def replay_runs(spark: SparkSession, data_dir: str, root: str,
     workbooks = tables.workbook_responses(spark, data_dir)
     registry = reg.read_registry(tables.hash_registry(spark, data_dir))
     stored = tables.stored_files(spark, data_dir)
+    # The response log is read twice in all, not once per run: every attempt
+    # is classified into a narrow table, and the bodies of successful
+    # attempts (the only bytes a run may store) are kept apart.
+    attempts = materialize(pay.classified_attempts(workbooks))
+    successes = attempts.where(F.col("kind") == "success").select("response_id").distinct()
+    payloads = materialize(workbooks.select("response_id", "content").join(successes, "response_id", "left_semi"))
     # One row per run: the list of runs is small and drives the loop.
     runs = (
-        workbooks.where(F.col("run_id").isNotNull()).groupBy("run_id")
+        attempts.where(F.col("run_id").isNotNull()).groupBy("run_id")
         .agg(F.max("fetched_at").alias("run_ts")).orderBy("run_id").collect()
     )
     for run in runs:
         ingest_job.ingest(
-            spark, links, workbooks.where(F.col("run_id") == run["run_id"]), stored, registry,
-            f"{root}/state", run["run_ts"].replace(microsecond=0),
+            spark, links, None, stored, registry, f"{root}/state", run["run_ts"].replace(microsecond=0),
+            attempts=attempts.where(F.col("run_id") == run["run_id"]), payloads=payloads,
         )
     log_dir = f"{root}/state/logs"
     if not runs or not file_io.path_exists(log_dir):
