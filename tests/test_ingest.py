@@ -69,3 +69,30 @@ def test_status_merge_in_one_pass_equals_merging_log_by_log(spark, data_root, tm
     # Merging the whole history again changes nothing.
     again = status.merge_logs_in_order(spark, combined, str(tmp_path / "one"))
     assert sorted(again.collect(), key=key) == sorted(one_pass.collect(), key=key)
+
+
+def test_overwrite_reruns_keep_one_log_row_per_link(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    crawl = tables.crawl_responses(spark, folder)
+    parsed = discover.parse_crawl(crawl)
+    links = discover.resolve_workbook_links(spark, discover.catalog_from_pages(parsed), parsed)
+    workbooks = tables.workbook_responses(spark, folder)
+    stored = tables.stored_files(spark, folder)
+    registry = reg.read_registry(tables.hash_registry(spark, folder))
+    root = str(tmp_path / "state")
+    n_links = links.count()
+    for month in (1, 2, 3):
+        run_ts = dt.datetime(2025, month, 1)
+        rows = ingest.ingest(spark, links, workbooks, stored, registry, root, run_ts, overwrite=True)
+        assert rows.count() == n_links
+        log = download_log.read_download_log(
+            spark, f"{root}/logs/{download_log.log_file_name(run_ts)}", schemas.DOWNLOAD_LOG
+        )
+        assert log.count() == n_links
+        assert log.select("row_index").distinct().count() == n_links
+    # Every run stored its successes again; the state keeps one row per path, the newest.
+    state = ingest.stored_state(spark, stored, root, overwrite=True)
+    assert state.count() == state.select("file_path").distinct().count()
+    latest = state.where(F.col("modification_date") == F.lit(dt.datetime(2025, 3, 1))).count()
+    assert latest == spark.read.parquet(f"{root}/files").where(
+        F.col("modification_date") == F.lit(dt.datetime(2025, 3, 1))).count()
