@@ -65,16 +65,20 @@ def validate_payloads(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE)
 
 
 def payload_quarantine(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE) -> DataFrame:
-    """Rejected 200 bodies with their reason; valid bodies are absent."""
+    """Rejected 200 bodies with their reason, each response id once; valid bodies are absent."""
+    return dedupe_by_id(rejected_bodies(responses, min_size))
+
+
+def rejected_bodies(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE) -> DataFrame:
+    """Every rejected 200 row with its reason, size, format and digest (copies kept)."""
     ok200 = responses.where(F.col("status_code") == 200)
-    rejected = with_validation(ok200, min_size).where(~F.col("is_valid")).select(
+    return with_validation(ok200, min_size).where(~F.col("is_valid")).select(
         "response_id", "request_id", "url", "attempt", "fetched_at",
         F.coalesce(pl.payload_size(F.col("content")), F.lit(0)).cast("bigint").alias("size"),
         pl.detected_format(F.col("content")).alias("detected_format"),
         "reason",
         pl.sha256_hex(F.col("content")).alias("sha256"),
     )
-    return dedupe_by_id(rejected)
 
 
 def classified_attempts(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE) -> DataFrame:
@@ -106,27 +110,27 @@ def fetch_outcomes(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES,
     return outcomes_from_attempts(classified_attempts(responses, min_size), max_retries)
 
 
-def outcomes_from_attempts(a: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
-    """Outcomes from classified attempts (see ``classified_attempts``).
+def outcome_aggregates(max_retries: int = DEFAULT_MAX_RETRIES) -> list:
+    """The per-request aggregates an outcome is decided from (over attempts without copies).
 
-    Copies of a row share their request id, so one shuffle on ``request_id``
-    serves both steps: dropping copies (grouping by request and response id
-    needs no further exchange) and reducing each request's attempts.
-    Requests hold a handful of attempts, so no group is large even when one
-    URL is requested constantly.
+    They are plain mergeable aggregates, so the same list serves a batch
+    ``groupBy`` and a streaming aggregation kept in the state store.
     """
-    unique = a.repartition("request_id").dropDuplicates(["request_id", "response_id"])
     counted = f"attempt BETWEEN 1 AND {int(max_retries)}"
     order = "named_struct('a', attempt, 'r', response_id)"
     decider = f"named_struct('attempt', attempt, 'kind', kind, 'response_id', response_id, 'size', size, 'md5', md5)"
-    grouped = unique.groupBy("request_id").agg(
+    return [
         F.first("url").alias("url"),
         F.first("run_id").alias("run_id"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.expr(f"min_by({decider}, {order}) FILTER (WHERE {counted} AND kind <> 'retry')").alias("d"),
         F.expr(f"max_by(cause, {order}) FILTER (WHERE {counted})").alias("last_cause"),
         F.expr(f"count(*) FILTER (WHERE {counted})").alias("counted"),
-    )
+    ]
+
+
+def finish_outcomes(grouped: DataFrame) -> DataFrame:
+    """Outcome columns from the ``outcome_aggregates`` of each request."""
     decided = F.col("d").isNotNull()
     outcome = F.when(F.col("d.kind") == "success", F.lit("success")).when(
         F.col("d.kind") == "not_found", F.lit("not_found")
@@ -148,6 +152,19 @@ def outcomes_from_attempts(a: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES)
     )
 
 
+def outcomes_from_attempts(a: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+    """Outcomes from classified attempts (see ``classified_attempts``).
+
+    Copies of a row share their request id, so one shuffle on ``request_id``
+    serves both steps: dropping copies (grouping by request and response id
+    needs no further exchange) and reducing each request's attempts.
+    Requests hold a handful of attempts, so no group is large even when one
+    URL is requested constantly.
+    """
+    unique = a.repartition("request_id").dropDuplicates(["request_id", "response_id"])
+    return finish_outcomes(unique.groupBy("request_id").agg(*outcome_aggregates(max_retries)))
+
+
 def content_hashes(files: DataFrame) -> DataFrame:
     return files.select(
         "file_path",
