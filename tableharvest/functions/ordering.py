@@ -9,10 +9,15 @@ None of them funnels all rows through one task:
 - ``top_k`` keeps the k best rows of each group in two steps, first within
   salted sub-groups, so a group holding a third of all rows is spread over
   many tasks.
+- ``consecutive_pair_counts`` compares each row with the previous row of its
+  group in two levels (inside blocks of the order key, then across block
+  edges), so no ordered pass holds a whole group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,3 +79,38 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
         .withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         .where(F.col(name) <= k)
     )
+
+
+PairTest = Callable[[Column, Column], Column]
+
+
+def consecutive_pair_counts(df: DataFrame, group: list[str], seq: str, fields: list[str],
+                            tests: dict[str, PairTest], block_width: int = 1 << 16) -> DataFrame:
+    """Per group, how many consecutive pairs (in ``seq`` order) pass each test.
+
+    ``seq`` is an integer that is unique within each group.  Each test gets
+    the previous and the current row as structs of ``fields`` and returns a
+    boolean; a null result does not count.  Rows are cut into blocks of
+    ``block_width`` consecutive ``seq`` values, so the first ordered pass
+    never holds more than ``block_width`` rows of one group whatever its
+    size.  The second pass orders one summary row per block (its first and
+    last row) and counts the pairs that straddle block edges.
+    """
+    record = F.struct(*[F.col(f) for f in fields])
+    blocked = df.select(*group, F.col(seq).alias("_seq"), record.alias("_cur"),
+                        F.floor(F.col(seq) / F.lit(block_width)).alias("_blk"))
+    inside = Window.partitionBy(*group, "_blk").orderBy("_seq")
+    marked = blocked.withColumn("_prev", F.lag("_cur").over(inside))
+    has_prev = F.col("_prev").isNotNull()
+    per_block = marked.groupBy(*group, "_blk").agg(
+        *[F.count_if(has_prev & test(F.col("_prev"), F.col("_cur"))).alias(name) for name, test in tests.items()],
+        F.min_by("_cur", "_seq").alias("_first"),
+        F.max_by("_cur", "_seq").alias("_last"),
+    )
+    across = Window.partitionBy(*group).orderBy("_blk")
+    linked = per_block.withColumn("_before", F.lag("_last").over(across))
+    has_before = F.col("_before").isNotNull()
+    return linked.groupBy(*group).agg(*[
+        (F.sum(name) + F.count_if(has_before & test(F.col("_before"), F.col("_first")))).cast("bigint").alias(name)
+        for name, test in tests.items()
+    ])

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableharvest import schemas
 from tableharvest.functions import payloads as pl
 from tableharvest.functions import text
-from tableharvest.functions.ordering import row_index
+from tableharvest.functions.ordering import consecutive_pair_counts, row_index
 
 HASH_PATTERN = r"^[0-9A-Fa-f]{32}$"
 
@@ -165,20 +165,25 @@ def orphan_registry_entries(registry: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_version_history(registry: DataFrame) -> DataFrame:
-    w = Window.partitionBy("file_path").orderBy("entry_seq")
-    v = valid_entries(registry).select(
-        "file_path", "entry_seq", "hash", "entry_ts",
-        F.lag("hash").over(w).alias("_ph"), F.lag("entry_ts").over(w).alias("_pt"),
-        F.lag("entry_seq").over(w).alias("_ps"),
-    )
-    has_prev = F.col("_ps").isNotNull()
-    return v.groupBy("file_path").agg(
+    """Per path: entries, distinct hashes, hash changes and time reversals between consecutive entries.
+
+    One path may hold a large share of the registry (a file registered on
+    every run), so consecutive entries are compared in two levels by
+    ``entry_seq`` blocks rather than in one window over the whole path.
+    """
+    v = valid_entries(registry).select("file_path", "entry_seq", "hash", "entry_ts")
+    totals = v.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("hash").alias("versions"),
-        F.count_if(has_prev & (F.col("hash") != F.col("_ph"))).alias("changes"),
         F.min_by("entry_ts", "entry_seq").alias("first_ts"),
         F.max_by("entry_ts", "entry_seq").alias("last_ts"),
-        F.count_if(has_prev & (F.col("entry_ts") < F.col("_pt"))).alias("out_of_order"),
+    )
+    pairs = consecutive_pair_counts(v, ["file_path"], "entry_seq", ["hash", "entry_ts"], {
+        "changes": lambda prev, cur: cur["hash"] != prev["hash"],
+        "out_of_order": lambda prev, cur: cur["entry_ts"] < prev["entry_ts"],
+    })
+    return totals.join(pairs, "file_path").select(
+        "file_path", "entries", "versions", "changes", "first_ts", "last_ts", "out_of_order"
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tableharvest.functions.ordering import dense_rank_desc, row_index, top_k
+from tableharvest.functions.ordering import consecutive_pair_counts, dense_rank_desc, row_index, top_k
 
 
 def test_row_index_is_dense_and_follows_order(spark):
@@ -31,3 +31,26 @@ def test_dense_rank_desc(spark):
     df = spark.createDataFrame([("a", 5), ("b", 3), ("c", 5), ("d", 1)], "m string, n int")
     got = {r.m: r.rank for r in dense_rank_desc(df, "n").collect()}
     assert got == {"a": 1, "c": 1, "b": 2, "d": 3}
+
+
+def test_consecutive_pair_counts_across_blocks(spark):
+    # Group 0 holds a third of the rows, with gaps in seq and a null value;
+    # a block width of 4 makes most pairs straddle block edges.
+    rows = []
+    for i in range(300):
+        g = 0 if i % 3 == 0 else i % 4
+        v = None if i == 42 else (i * 13) % 5
+        rows.append((g, i * 2 + (i % 7), v))
+    df = spark.createDataFrame(rows, "g int, s long, v int").repartition(5)
+    tests = {
+        "changed": lambda prev, cur: cur["v"] != prev["v"],
+        "fell": lambda prev, cur: cur["v"] < prev["v"],
+    }
+    got = {r.g: (r.changed, r.fell) for r in
+           consecutive_pair_counts(df, ["g"], "s", ["v"], tests, block_width=4).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        seq = [r[2] for r in sorted((r for r in rows if r[0] == g), key=lambda r: r[1])]
+        pairs = [(a, b) for a, b in zip(seq, seq[1:]) if a is not None and b is not None]
+        expected[g] = (sum(a != b for a, b in pairs), sum(b < a for a, b in pairs))
+    assert got == expected
