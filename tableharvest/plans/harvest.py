@@ -47,7 +47,8 @@ def harvest(spark: SparkSession, data_dir: str, root: str, run_ts: dt.datetime,
 
 def replay_runs(spark: SparkSession, data_dir: str, root: str,
                 base_url: str = urls.DEFAULT_BASE_URL) -> DataFrame:
-    links = materialize(discover_and_resolve(spark, data_dir, root, base_url))
+    # Every run plans the same links: number them and compute their paths once.
+    links = materialize(ingest_job.numbered_links(discover_and_resolve(spark, data_dir, root, base_url)))
     workbooks = tables.workbook_responses(spark, data_dir)
     registry = reg.read_registry(tables.hash_registry(spark, data_dir))
     stored = tables.stored_files(spark, data_dir)
@@ -65,7 +66,7 @@ def replay_runs(spark: SparkSession, data_dir: str, root: str,
     for run in runs:
         ingest_job.ingest(
             spark, links, None, stored, registry, f"{root}/state", run["run_ts"].replace(microsecond=0),
-            attempts=attempts.where(F.col("run_id") == run["run_id"]), payloads=payloads,
+            attempts=attempts.where(F.col("run_id") == run["run_id"]), payloads=payloads, numbered=True,
         )
     log_dir = f"{root}/state/logs"
     if not runs or not file_io.path_exists(log_dir):
