@@ -9,9 +9,10 @@ None of them funnels all rows through one task:
 - ``top_k`` keeps the k best rows of each group in two steps, first within
   salted sub-groups, so a group holding a third of all rows is spread over
   many tasks.
-- ``consecutive_pair_counts`` compares each row with the previous row of its
-  group in two levels (inside blocks of the order key, then across block
-  edges), so no ordered pass holds a whole group.
+- ``with_previous`` pairs each row with the previous row of its group in two
+  levels (inside blocks of the order key, then across block edges), so no
+  ordered pass holds a whole group; ``consecutive_pair_counts`` counts such
+  pairs that pass given tests.
 """
 
 from __future__ import annotations
@@ -84,33 +85,52 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
 PairTest = Callable[[Column, Column], Column]
 
 
+def with_previous(df: DataFrame, group: list[str], order: list[str], block: Column,
+                  fields: list[str], name: str = "prev") -> DataFrame:
+    """``df`` with ``name`` = struct of ``fields`` of the previous row in its group under ``order``.
+
+    The first row of a group gets null.  ``order`` must be a total order
+    within each group, and ``block`` a value that never decreases along it
+    (for example the hour of a timestamp, or a sequence number divided by a
+    width).  Rows are ordered inside ``(group, block)`` only, so one task
+    never sorts more than a block of a hot group.  The first row of each
+    block then takes the last row of the group's previous non-empty block,
+    found by ordering one summary row per block.
+    """
+    record = F.struct(*[F.col(f) for f in fields])
+    key = F.struct(*[F.col(c) for c in order])
+    blocked = df.withColumn("_blk", block).withColumn("_rec", record).withColumn("_key", key)
+    inside = Window.partitionBy(*group, "_blk").orderBy(*order)
+    marked = blocked.withColumn(name, F.lag("_rec").over(inside))
+    # Derived from the windowed rows, so every branch below reads the same
+    # shuffle (Spark reuses the exchange) and the block summary needs no other.
+    summaries = marked.groupBy(*group, "_blk").agg(F.max_by("_rec", "_key").alias("_last"))
+    across = Window.partitionBy(*group).orderBy("_blk")
+    edges = summaries.select(*group, "_blk", F.lag("_last").over(across).alias("_before"))
+    # Only the first row of each block needs the previous block; the join
+    # side is one row per block, far smaller than the rows.
+    firsts = marked.where(F.col(name).isNull()).drop(name).join(edges, [*group, "_blk"], "left")
+    firsts = firsts.withColumnRenamed("_before", name)
+    rest = marked.where(F.col(name).isNotNull())
+    return rest.unionByName(firsts.select(*rest.columns)).drop("_blk", "_rec", "_key")
+
+
 def consecutive_pair_counts(df: DataFrame, group: list[str], seq: str, fields: list[str],
                             tests: dict[str, PairTest], block_width: int = 1 << 16) -> DataFrame:
     """Per group, how many consecutive pairs (in ``seq`` order) pass each test.
 
     ``seq`` is an integer that is unique within each group.  Each test gets
     the previous and the current row as structs of ``fields`` and returns a
-    boolean; a null result does not count.  Rows are cut into blocks of
-    ``block_width`` consecutive ``seq`` values, so the first ordered pass
-    never holds more than ``block_width`` rows of one group whatever its
-    size.  The second pass orders one summary row per block (its first and
-    last row) and counts the pairs that straddle block edges.
+    boolean; a null result does not count.  Consecutive rows are paired by
+    ``with_previous`` in blocks of ``block_width`` consecutive ``seq`` values,
+    so no ordered pass holds more than a block of one group.
     """
-    record = F.struct(*[F.col(f) for f in fields])
-    blocked = df.select(*group, F.col(seq).alias("_seq"), record.alias("_cur"),
-                        F.floor(F.col(seq) / F.lit(block_width)).alias("_blk"))
-    inside = Window.partitionBy(*group, "_blk").orderBy("_seq")
-    marked = blocked.withColumn("_prev", F.lag("_cur").over(inside))
+    paired = with_previous(
+        df.select(*group, seq, *fields), group, [seq], F.floor(F.col(seq) / F.lit(block_width)),
+        fields, "_prev",
+    ).select(*group, "_prev", F.struct(*[F.col(f) for f in fields]).alias("_cur"))
     has_prev = F.col("_prev").isNotNull()
-    per_block = marked.groupBy(*group, "_blk").agg(
-        *[F.count_if(has_prev & test(F.col("_prev"), F.col("_cur"))).alias(name) for name, test in tests.items()],
-        F.min_by("_cur", "_seq").alias("_first"),
-        F.max_by("_cur", "_seq").alias("_last"),
-    )
-    across = Window.partitionBy(*group).orderBy("_blk")
-    linked = per_block.withColumn("_before", F.lag("_last").over(across))
-    has_before = F.col("_before").isNotNull()
-    return linked.groupBy(*group).agg(*[
-        (F.sum(name) + F.count_if(has_before & test(F.col("_before"), F.col("_first")))).cast("bigint").alias(name)
+    return paired.groupBy(*group).agg(*[
+        F.count_if(has_prev & test(F.col("_prev"), F.col("_cur"))).cast("bigint").alias(name)
         for name, test in tests.items()
     ])

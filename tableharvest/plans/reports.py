@@ -278,6 +278,11 @@ def hot_url_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.hot_url_share(tables.workbook_responses(spark, data_dir))
 
 
+def request_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and run, the gaps between successive workbook requests (politeness audit)."""
+    return fs.request_spacing(tables.workbook_responses(spark, data_dir))
+
+
 def validate_response_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of both logs, with the violating rows stored in a quarantine table."""
     crawl = tables.crawl_responses(spark, data_dir)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tableharvest.functions.ordering import consecutive_pair_counts, dense_rank_desc, row_index, top_k
+from tableharvest.functions.ordering import (
+    consecutive_pair_counts, dense_rank_desc, row_index, top_k, with_previous,
+)
 
 
 def test_row_index_is_dense_and_follows_order(spark):
@@ -54,3 +56,18 @@ def test_consecutive_pair_counts_across_blocks(spark):
         pairs = [(a, b) for a, b in zip(seq, seq[1:]) if a is not None and b is not None]
         expected[g] = (sum(a != b for a, b in pairs), sum(b < a for a, b in pairs))
     assert got == expected
+
+
+def test_with_previous_links_blocks_and_breaks_ties(spark):
+    # Group "a" holds half the rows; times repeat, so the id breaks ties, and
+    # blocks of ten time units leave some blocks empty.
+    rows = [("a" if i % 2 == 0 else f"g{i % 3}", (i * 7) % 45 + (30 if i > 60 else 0), i) for i in range(90)]
+    df = spark.createDataFrame(rows, "g string, t int, id int").repartition(4)
+    out = with_previous(df, ["g"], ["t", "id"], F.floor(F.col("t") / 10), ["id", "t"])
+    got = {r.id: (r.prev.id if r.prev is not None else None) for r in out.collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        expected.update({r[2]: (p[2] if p else None) for p, r in zip([None, *ordered], ordered)})
+    assert got == expected
+    assert sorted(out.columns) == ["g", "id", "prev", "t"]

@@ -319,3 +319,25 @@ def test_workbook_properties_and_sheet_counts(spark, folder):
     for path, (p, n) in expected.items():
         assert {k: props[path][k] for k in p} == p, path
         assert sheets[path] == n, path
+
+
+def test_request_spacing(spark, folder):
+    per_group = collections.defaultdict(list)
+    for r in _unique_by_id(_raw(folder, "workbook_responses")):
+        if r["run_id"] is not None:
+            per_group[(_host(r["url"]), r["run_id"])].append((r["fetched_at"], r["response_id"]))
+    expected = {}
+    for key, sent in per_group.items():
+        times = [t for t, _ in sorted(sent)]
+        gaps = sorted((b - a).total_seconds() for a, b in zip(times, times[1:]))
+        under = sum(g < 3.0 for g in gaps)
+        median = gaps[math.ceil(0.5 * len(gaps)) - 1] if gaps else None
+        expected[key] = (len(times), len(gaps), gaps[0] if gaps else None, median, under,
+                         under / len(gaps) if gaps else None)
+    got = {(r["host"], r["run_id"]): tuple(r)[2:] for r in reports.request_spacing(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for key, row in got.items():
+        want = expected[key]
+        assert row[:2] == want[:2] and row[4] == want[4]
+        for a, b in ((row[2], want[2]), (row[3], want[3]), (row[5], want[5])):
+            assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-6)
