@@ -59,14 +59,18 @@ def _parse_udf(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in schemas.PARSED_PAGE.fields])
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add the parsed struct ``p`` (title, anchors, caption cells) and drop ``html``.
+def with_parse(pages: DataFrame) -> DataFrame:
+    """Add the parsed struct ``p`` (title, anchors, caption cells), keeping ``html``.
 
     The parse is a Python step: persist the result before using it twice, or
     the optimizer may run the UDF once per consumer.
     """
-    cols = [c for c in pages.columns if c != "html"]
-    return pages.select(*cols, _parse_udf(F.col("html")).alias("p"))
+    return pages.select("*", _parse_udf(F.col("html")).alias("p"))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add the parsed struct ``p`` and drop ``html``."""
+    return with_parse(pages).drop("html")
 
 
 def page_anchors(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each page is decoded and parsed exactly once; the parsed table is
 materialised (reliable checkpoint or a written table) before the catalog,
-the titles and the link resolution read it.
+the titles and the link resolution read it.  ``stored_pages`` keeps the
+parse of a crawl table for every later job over the same crawl.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from tableharvest.functions import urls
 from tableharvest.operators import catalog as cat
 from tableharvest.operators import links as lnk
 from tableharvest.operators import pages as pg
-from tableharvest.session import materialize
-from tableharvest.sources import writers
+from tableharvest.session import materialize, work_path
+from tableharvest.sources import files as file_io
+from tableharvest.sources import tables, writers
 
 
 def parse_crawl(crawl: DataFrame) -> DataFrame:
@@ -24,6 +26,28 @@ def parse_crawl(crawl: DataFrame) -> DataFrame:
     return materialize(pg.parse_pages(pg.decode_pages(crawl)))
 
 
+def stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded pages with their parse (``html`` and ``p``), stored once per version of the crawl.
+
+    The table lives under the session's working folder, keyed by a digest of
+    the crawl table's file listing, so every later job over the same crawl
+    reads the stored parse instead of running the parser again, and a
+    rewritten crawl gets a parse of its own.  A write that did not finish
+    leaves no success marker and is redone.
+    """
+    source = tables.table_path(data_dir, "crawl_responses")
+    path = work_path(spark, f"pages/{file_io.content_version(source)}")
+    table = pg.with_parse(pg.decode_pages(tables.crawl_responses(spark, data_dir)))
+    if file_io.path_exists(f"{path}/_SUCCESS"):
+        return spark.read.schema(table.schema).parquet(path)
+    return writers.replace_table(spark, table, path)
+
+
+def parsed_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored parse of the crawl in ``data_dir`` without the page text."""
+    return stored_pages(spark, data_dir).drop("html")
+
+
 def catalog_from_pages(parsed: DataFrame, base_url: str = urls.DEFAULT_BASE_URL,
                        years=None) -> DataFrame:
     """Title-enriched catalog with ``menu_seq``, from parsed pages."""

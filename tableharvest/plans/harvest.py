@@ -29,8 +29,7 @@ from tableharvest.sources import tables
 
 def discover_and_resolve(spark: SparkSession, data_dir: str, root: str,
                          base_url: str = urls.DEFAULT_BASE_URL, **filters) -> DataFrame:
-    crawl = tables.crawl_responses(spark, data_dir)
-    parsed = disc.parse_crawl(crawl)
+    parsed = disc.parsed_crawl(spark, data_dir)
     catalog = disc.discover_catalog_from_parsed(spark, parsed, f"{root}/catalog", base_url)
     return disc.resolve_workbook_links(spark, catalog, parsed, f"{root}/links", base_url, **filters)
 

@@ -39,7 +39,7 @@ RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return disc.parse_crawl(tables.crawl_responses(spark, data_dir))
+    return disc.parsed_crawl(spark, data_dir)
 
 
 def _catalog(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:
@@ -58,10 +58,7 @@ def _links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded pages, stored with their parse so later jobs read both."""
-    pages = pg.decode_pages(tables.crawl_responses(spark, data_dir))
-    parsed = pages.select("*", pg._parse_udf(F.col("html")).alias("p"))
-    stored = writers.replace_table(spark, parsed, work_path(spark, "pages"))
-    return stored.select("url", "run_id", "response_id", "fetched_at", "html")
+    return disc.stored_pages(spark, data_dir).select("url", "run_id", "response_id", "fetched_at", "html")
 
 
 def page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +89,8 @@ def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return disc.discover_catalog(
-        spark, tables.crawl_responses(spark, data_dir), work_path(spark, "catalog"), BASE_URL
+    return disc.discover_catalog_from_parsed(
+        spark, _parsed(spark, data_dir), work_path(spark, "catalog"), BASE_URL
     )
 
 

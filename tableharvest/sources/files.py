@@ -60,6 +60,29 @@ def path_exists(uri: str) -> bool:
     return filesystem.get_file_info(base).type != pafs.FileType.NotFound
 
 
+def content_version(uri: str) -> str:
+    """A digest of the file or folder at ``uri``: names, sizes and modification times of its files.
+
+    Equal digests mean the stored data is unchanged, so a result derived from
+    it can be reused; any rewrite changes the digest.  Only metadata is read.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, base = filesystem_of(uri)
+    info = filesystem.get_file_info(base)
+    if info.type == pafs.FileType.Directory:
+        entries = [i for i in filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+                   if i.type == pafs.FileType.File]
+    elif info.type == pafs.FileType.File:
+        entries = [info]
+    else:
+        raise FileNotFoundError(uri)
+    digest = hashlib.sha256(base.encode())
+    for entry in sorted(entries, key=lambda i: i.path):
+        digest.update(f"\n{entry.path}\t{entry.size}\t{entry.mtime_ns}".encode())
+    return digest.hexdigest()[:24]
+
+
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``file_path, content, file_size, modification_date``.
 
