@@ -55,3 +55,29 @@ def test_missing_registry_raises(spark, tmp_path):
 
     with pytest.raises(Exception):
         reg.read_registry_csv(spark, str(tmp_path / "absent.csv")).count()
+
+
+def test_crawl_parse_is_stored_once_per_crawl_version(spark, data_root, tmp_path):
+    import os
+    import shutil
+
+    from tableharvest.plans import discover
+    from tableharvest.session import work_path
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    crawl = folder / "crawl_responses.parquet"
+    shutil.copy(f"{data_root}/sf0.001/crawl_responses.parquet", crawl)
+    first = sorted(discover.stored_pages(spark, str(folder)).select("url", "p.page_title").collect())
+    filesystem, marker = files.filesystem_of(
+        f"{work_path(spark, 'pages/' + files.content_version(str(crawl)))}/_SUCCESS"
+    )
+    written_at = filesystem.get_file_info(marker).mtime_ns
+    again = sorted(discover.stored_pages(spark, str(folder)).select("url", "p.page_title").collect())
+    assert again == first and filesystem.get_file_info(marker).mtime_ns == written_at
+    assert first == sorted(discover.parse_crawl(tables.crawl_responses(spark, str(folder)))
+                           .select("url", "p.page_title").collect())
+    # A rewritten crawl is a new version and gets a parse of its own.
+    version = files.content_version(str(crawl))
+    os.utime(crawl, ns=(written_at, written_at + 1))
+    assert files.content_version(str(crawl)) != version
