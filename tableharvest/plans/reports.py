@@ -247,6 +247,11 @@ def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.retry_effectiveness(pay.fetch_outcomes(tables.workbook_responses(spark, data_dir)))
 
 
+def vanished_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook URLs whose latest request was "not found" after an earlier success."""
+    return fs.vanished_workbooks(pay.fetch_outcomes(tables.workbook_responses(spark, data_dir)))
+
+
 def fetch_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.fetch_error_profile(tables.crawl_responses(spark, data_dir), tables.workbook_responses(spark, data_dir))
 

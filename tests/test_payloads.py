@@ -160,3 +160,38 @@ def test_response_log_rules(spark):
     got = sorted((r["response_id"], r["rule"]) for r in fs.validate_response_logs(crawl, books).collect())
     assert got == [(2, "attempt_range"), (3, "status_range"), (4, "transport_body"), (5, "missing_error"),
                    (6, "negative_elapsed"), (7, "recorded_before_fetch"), (9, "conflicting_repeat")]
+
+
+def test_vanished_workbooks(spark):
+    import datetime as dt
+
+    from tableharvest.operators import fetch_stats
+
+    t = dt.datetime(2024, 5, 1, 8, 0)
+    minutes = [t + dt.timedelta(minutes=i) for i in range(10)]
+    rows = [
+        # a: success, failure, then 404 twice: reported from the first 404 after the success.
+        (1, "a", "success", minutes[0], "m1"),
+        (2, "a", "failed", minutes[1], None),
+        (3, "a", "not_found", minutes[2], None),
+        (4, "a", "not_found", minutes[3], None),
+        # b: a 404 before its success, and a success last: still delivers, not reported.
+        (5, "b", "not_found", minutes[0], None),
+        (6, "b", "success", minutes[1], "m2"),
+        # c: never succeeded: nothing vanished.
+        (7, "c", "not_found", minutes[0], None),
+        # d: success and 404 at the same time; the request id orders them, the 404 is last.
+        (9, "d", "not_found", minutes[4], None),
+        (8, "d", "success", minutes[4], "m3"),
+        # e: a 404 after the success, but the latest request failed for another reason.
+        (10, "e", "success", minutes[0], "m4"),
+        (11, "e", "not_found", minutes[1], None),
+        (12, "e", "failed", minutes[2], None),
+    ]
+    outcomes = spark.createDataFrame(rows, "request_id bigint, url string, outcome string, "
+                                           "first_fetched_at timestamp, md5 string")
+    got = {r["url"]: tuple(r)[1:] for r in fetch_stats.vanished_workbooks(outcomes).collect()}
+    assert got == {
+        "a": (minutes[0], minutes[2], 3, "m1"),
+        "d": (minutes[4], minutes[4], 1, "m3"),
+    }
