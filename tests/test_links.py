@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableharvest.operators import links as lnk
-from tableharvest.operators import pages as pg
 from tableharvest.plans import discover
 
 BASE = "https://stats.example/yearbook/"
