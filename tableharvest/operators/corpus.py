@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableharvest.functions import text
+from tableharvest.session import materialize
 
 DEFAULT_EXTENSIONS = ("R", "md", "yml")
 LINK_PATTERN = r"\[([^\]]+)\]\(([^)]+)\)"
@@ -99,8 +100,8 @@ def findings_summary(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return agg.withColumn("passed", (F.col("critical_count") == 0) & (F.col("high_count") == 0))
 
 
-def markdown_links(docs: DataFrame) -> DataFrame:
-    lines = corpus_lines(docs, ("md",))
+def links_in_lines(lines: DataFrame) -> DataFrame:
+    """Inline links ``[text](target)`` of each line, numbered from 1 within the line."""
     pairs = lines.select(
         "path", "line_no",
         F.arrays_zip(
@@ -114,10 +115,19 @@ def markdown_links(docs: DataFrame) -> DataFrame:
     )
 
 
-def heading_anchors(docs: DataFrame) -> DataFrame:
-    lines = corpus_lines(docs, ("md",)).where(F.col("line").rlike(HEADING_PREFIX))
+def anchors_in_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty slug of each heading line."""
+    headings = lines.where(F.col("line").rlike(HEADING_PREFIX))
     slug = text.heading_slug(F.regexp_replace("line", HEADING_PREFIX, ""))
-    return lines.select("path", "line_no", slug.alias("anchor")).where(F.col("anchor") != "")
+    return headings.select("path", "line_no", slug.alias("anchor")).where(F.col("anchor") != "")
+
+
+def markdown_links(docs: DataFrame) -> DataFrame:
+    return links_in_lines(corpus_lines(docs, ("md",)))
+
+
+def heading_anchors(docs: DataFrame) -> DataFrame:
+    return anchors_in_lines(corpus_lines(docs, ("md",)))
 
 
 def normalise_path(path) -> F.Column:
@@ -138,8 +148,16 @@ def normalise_path(path) -> F.Column:
 
 
 def broken_links(docs: DataFrame) -> DataFrame:
-    """Local Markdown links whose target file, or anchor in a Markdown target, is missing."""
-    links = markdown_links(docs).where(~F.col("target").rlike(EXTERNAL_TARGET))
+    """Local Markdown links whose target file, or anchor in a Markdown target, is missing.
+
+    The Markdown texts are split once: only the lines holding a link or a
+    heading are kept and stored, and both the links and the anchors are read
+    from them.  Each link is then checked in one pass: a left join with the
+    known paths and, where a fragment must be found, with the anchors.
+    """
+    md = corpus_lines(docs, ("md",)).where(F.col("line").contains("](") | F.col("line").rlike(HEADING_PREFIX))
+    marked = materialize(md)
+    links = links_in_lines(marked).where(~F.col("target").rlike(EXTERNAL_TARGET))
     hash_pos = F.instr(F.col("target"), "#")
     file_part = F.when(hash_pos > 0, F.substring_index(F.col("target"), "#", 1)).otherwise(F.col("target"))
     fragment = F.when(hash_pos > 0, F.expr("substring(target, instr(target, '#') + 1)"))
@@ -149,27 +167,34 @@ def broken_links(docs: DataFrame) -> DataFrame:
     )
     links = links.select("path", "line_no", "link_pos", "target",
                          resolved.alias("resolved"), fragment.alias("fragment"))
-    # Known paths: every file and every folder above one.
+    # Known paths: every file and every folder above one (the path column only).
     paths = docs.select("path")
-    prefix_list = docs.select(F.split("path", "/").alias("_p")).select(
+    prefix_list = paths.select(F.split("path", "/").alias("_p")).select(
         F.transform(F.sequence(F.lit(1), F.greatest(F.size("_p") - 1, F.lit(1))),
                     lambda n: F.array_join(F.slice("_p", 1, n), "/")).alias("_prefixes"),
         F.size("_p").alias("_n"),
     ).where(F.col("_n") > 1).select(F.explode("_prefixes").alias("known"))
     known = paths.select(F.col("path").alias("known")).unionByName(prefix_list).distinct()
+    anchors = anchors_in_lines(marked).select(
+        F.col("path").alias("_apath"), F.col("anchor").alias("_anchor")
+    ).distinct()
     exists = links.join(known.withColumn("_exists", F.lit(True)), F.col("resolved") == F.col("known"), "left")
-    missing_target = exists.where(F.col("_exists").isNull()).select(
-        "path", "line_no", "link_pos", "target", F.lit("missing target").alias("issue")
-    )
-    anchored = exists.where(
+    needs_anchor = (
         F.col("_exists").isNotNull() & F.lower(F.col("resolved")).endswith(".md")
         & F.col("fragment").isNotNull() & (F.col("fragment") != "")
     )
-    anchors = heading_anchors(docs).select(F.col("path").alias("_apath"), F.col("anchor").alias("_anchor")).distinct()
-    missing_anchor = anchored.join(
-        anchors, (F.col("resolved") == F.col("_apath")) & (F.col("fragment") == F.col("_anchor")), "left_anti"
-    ).select("path", "line_no", "link_pos", "target", F.lit("missing anchor").alias("issue"))
-    return missing_target.unionByName(missing_anchor)
+    checked = exists.withColumn("_needs_anchor", needs_anchor).join(
+        anchors.withColumn("_found", F.lit(True)),
+        F.col("_needs_anchor") & (F.col("resolved") == F.col("_apath")) & (F.col("fragment") == F.col("_anchor")),
+        "left",
+    )
+    issue = (
+        F.when(F.col("_exists").isNull(), F.lit("missing target"))
+        .when(F.col("_needs_anchor") & F.col("_found").isNull(), F.lit("missing anchor"))
+    )
+    return checked.select("path", "line_no", "link_pos", "target", issue.alias("issue")).where(
+        F.col("issue").isNotNull()
+    )
 
 
 def function_docs(docs: DataFrame) -> DataFrame:

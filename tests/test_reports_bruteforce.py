@@ -341,3 +341,56 @@ def test_request_spacing(spark, folder):
         assert row[:2] == want[:2] and row[4] == want[4]
         for a, b in ((row[2], want[2]), (row[3], want[3]), (row[5], want[5])):
             assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-6)
+
+
+def _md_lines(folder):
+    for doc in _raw(folder, "repo_texts"):
+        name = doc["path"].rsplit("/", 1)[-1]
+        if "." not in name or name.rsplit(".", 1)[-1].lower() != "md":
+            continue
+        lines = re.split(r"\r?\n", doc["text"])
+        if lines and lines[-1] == "":
+            lines = lines[:-1]
+        for i, line in enumerate(lines, 1):
+            yield doc["path"], i, line
+
+
+def _normalise(path):
+    out = []
+    for seg in path.split("/"):
+        if seg in ("", "."):
+            continue
+        if seg == ".." and out and out[-1] != "..":
+            out.pop()
+        else:
+            out.append(seg)
+    return "/".join(out)
+
+
+def test_broken_links(spark, folder):
+    paths = [d["path"] for d in _raw(folder, "repo_texts")]
+    known = set(paths) | {"/".join(p.split("/")[:n]) for p in paths for n in range(1, len(p.split("/")))}
+    anchors = collections.defaultdict(set)
+    links = []
+    for path, line_no, line in _md_lines(folder):
+        heading = re.match(r"^#{1,6}\s+", line)
+        if heading:
+            slug = re.sub(r"[^a-z0-9 \-]", "", line[heading.end():].lower()).replace(" ", "-")
+            slug = re.sub(r"-+", "-", slug).strip("-")
+            if slug:
+                anchors[path].add(slug)
+        for pos, m in enumerate(re.finditer(r"\[([^\]]+)\]\(([^)]+)\)", line), 1):
+            links.append((path, line_no, pos, m.group(2)))
+    expected = set()
+    for path, line_no, pos, target in links:
+        if re.match(r"^(https?:|mailto:|tel:)", target):
+            continue
+        file_part, _, fragment = target.partition("#")
+        folder_of = path.rsplit("/", 1)[0] if "/" in path else ""
+        resolved = path if file_part == "" else _normalise(f"{folder_of}/{file_part}")
+        if resolved not in known:
+            expected.add((path, line_no, pos, target, "missing target"))
+        elif resolved.lower().endswith(".md") and "#" in target and fragment and fragment not in anchors[resolved]:
+            expected.add((path, line_no, pos, target, "missing anchor"))
+    got = {tuple(r) for r in reports.broken_links(spark, folder).collect()}
+    assert got == expected
