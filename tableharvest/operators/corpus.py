@@ -202,7 +202,10 @@ def function_docs(docs: DataFrame) -> DataFrame:
 
     Gaps and islands over each file's lines: a running count of non-comment
     lines numbers the comment runs; a definition takes the run that ends at
-    its nearest non-blank line above, when that line is a comment.
+    its nearest non-blank line above, when that line is a comment.  The
+    comment lines of a run and the definition that takes it share a key, so
+    one aggregate per key pairs them; the texts are split once and no join
+    is needed.
     """
     lines = corpus_lines(docs, ("R",))
     w = Window.partitionBy("path").orderBy("line_no")
@@ -213,18 +216,26 @@ def function_docs(docs: DataFrame) -> DataFrame:
     )
     prev = F.last(F.when(~F.col("_blank"), F.struct(F.col("_doc").alias("doc"), F.col("_run").alias("run"))),
                   ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = marked.withColumn("_prev", prev)
-    defs = marked.where(F.col("line").rlike(DEFINITION_PATTERN)).select(
-        "path", "line_no",
-        F.regexp_extract("line", DEFINITION_PATTERN, 1).alias("name"),
-        F.regexp_replace(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\{$", "").alias("_sig"),
-        F.when(F.col("_prev.doc"), F.col("_prev.run")).alias("_block"),
+    is_def = F.col("line").rlike(DEFINITION_PATTERN)
+    # Comment lines key on their run; a definition on the run above it, or on
+    # its own negative line number when it has none (runs count from zero).
+    key = F.when(F.col("_doc"), F.col("_run")).when(F.col("_prev.doc"), F.col("_prev.run")).otherwise(
+        -F.col("line_no")
     )
     body = F.trim(F.regexp_replace("line", r"^\s*#'", ""))
-    block_lines = marked.where(F.col("_doc")).select(
-        "path", "line_no", F.col("_run").alias("_block"), body.alias("t")
-    )
-    blocks = block_lines.groupBy("path", "_block").agg(
+    relevant = marked.withColumn("_prev", prev).withColumn("_def", is_def).where(
+        F.col("_doc") | F.col("_def")
+    ).select(
+        "path", "line_no", key.alias("_key"),
+        F.when(F.col("_def"), F.struct(
+            F.col("line_no").alias("line_no"),
+            F.regexp_extract("line", DEFINITION_PATTERN, 1).alias("name"),
+            F.regexp_replace(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\{$", "").alias("sig"),
+        )).alias("_d"),
+        F.when(F.col("_doc"), body).alias("t"),
+    )
+    grouped = relevant.groupBy("path", "_key").agg(
+        F.first("_d", ignorenulls=True).alias("d"),
         F.expr("min_by(t, line_no) FILTER (WHERE t <> '' AND NOT startswith(t, '@'))").alias("summary"),
         F.expr(r"""transform(array_sort(collect_list(named_struct('n', line_no,
                  'name', regexp_extract(t, '^@param\\s+(\\S+)\\s*(.*)$', 1),
@@ -232,11 +243,10 @@ def function_docs(docs: DataFrame) -> DataFrame:
                  FILTER (WHERE t RLIKE '^@param\\s+')), x -> named_struct('name', x.name, 'text', x.text))""").alias("params"),
         F.expr(r"min_by(regexp_replace(t, '^@return\\s+', ''), line_no) FILTER (WHERE t RLIKE '^@return\\s+')").alias("returns"),
     )
-    out = defs.join(blocks, ["path", "_block"], "left")
     empty_params = F.array().cast("array<struct<name:string,text:string>>")
-    return out.select(
-        "path", "line_no", "name",
-        F.regexp_replace(F.col("_sig"), r"\s+$", "").alias("signature"),
+    return grouped.where(F.col("d").isNotNull()).select(
+        "path", F.col("d.line_no").alias("line_no"), F.col("d.name").alias("name"),
+        F.regexp_replace(F.col("d.sig"), r"\s+$", "").alias("signature"),
         F.coalesce(F.col("summary"), F.lit(NO_SUMMARY)).alias("summary"),
         F.coalesce(F.col("params"), empty_params).alias("params"),
         "returns",
