@@ -116,21 +116,22 @@ def with_previous(df: DataFrame, group: list[str], order: list[str], block: Colu
 
 
 def consecutive_pair_counts(df: DataFrame, group: list[str], seq: str, fields: list[str],
-                            tests: dict[str, PairTest], block_width: int = 1 << 16) -> DataFrame:
+                            tests: dict[str, PairTest], block_width: int = 1 << 16,
+                            extra: tuple[Column, ...] = ()) -> DataFrame:
     """Per group, how many consecutive pairs (in ``seq`` order) pass each test.
 
     ``seq`` is an integer that is unique within each group.  Each test gets
     the previous and the current row as structs of ``fields`` and returns a
     boolean; a null result does not count.  Consecutive rows are paired by
     ``with_previous`` in blocks of ``block_width`` consecutive ``seq`` values,
-    so no ordered pass holds more than a block of one group.
+    so no ordered pass holds more than a block of one group.  ``extra``
+    aggregates over the group's rows (any column of ``df``) join the counts
+    in the same aggregate.
     """
-    paired = with_previous(
-        df.select(*group, seq, *fields), group, [seq], F.floor(F.col(seq) / F.lit(block_width)),
-        fields, "_prev",
-    ).select(*group, "_prev", F.struct(*[F.col(f) for f in fields]).alias("_cur"))
+    paired = with_previous(df, group, [seq], F.floor(F.col(seq) / F.lit(block_width)), fields, "_prev")
+    current = F.struct(*[F.col(f) for f in fields])
     has_prev = F.col("_prev").isNotNull()
     return paired.groupBy(*group).agg(*[
-        F.count_if(has_prev & test(F.col("_prev"), F.col("_cur"))).cast("bigint").alias(name)
+        F.count_if(has_prev & test(F.col("_prev"), current)).cast("bigint").alias(name)
         for name, test in tests.items()
-    ])
+    ], *extra)

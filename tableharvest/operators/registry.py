@@ -169,22 +169,20 @@ def file_version_history(registry: DataFrame) -> DataFrame:
 
     One path may hold a large share of the registry (a file registered on
     every run), so consecutive entries are compared in two levels by
-    ``entry_seq`` blocks rather than in one window over the whole path.
+    ``entry_seq`` blocks rather than in one window over the whole path; the
+    per-path totals come from the same aggregate.
     """
     v = valid_entries(registry).select("file_path", "entry_seq", "hash", "entry_ts")
-    totals = v.groupBy("file_path").agg(
+    counted = consecutive_pair_counts(v, ["file_path"], "entry_seq", ["hash", "entry_ts"], {
+        "changes": lambda prev, cur: cur["hash"] != prev["hash"],
+        "out_of_order": lambda prev, cur: cur["entry_ts"] < prev["entry_ts"],
+    }, extra=(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("hash").alias("versions"),
         F.min_by("entry_ts", "entry_seq").alias("first_ts"),
         F.max_by("entry_ts", "entry_seq").alias("last_ts"),
-    )
-    pairs = consecutive_pair_counts(v, ["file_path"], "entry_seq", ["hash", "entry_ts"], {
-        "changes": lambda prev, cur: cur["hash"] != prev["hash"],
-        "out_of_order": lambda prev, cur: cur["entry_ts"] < prev["entry_ts"],
-    })
-    return totals.join(pairs, "file_path").select(
-        "file_path", "entries", "versions", "changes", "first_ts", "last_ts", "out_of_order"
-    )
+    ))
+    return counted.select("file_path", "entries", "versions", "changes", "first_ts", "last_ts", "out_of_order")
 
 
 def registry_ts_disagreement(registry: DataFrame) -> DataFrame:
