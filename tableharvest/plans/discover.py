@@ -8,6 +8,8 @@ parse of a crawl table for every later job over the same crawl.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,17 @@ def stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     the crawl table's file listing, so every later job over the same crawl
     reads the stored parse instead of running the parser again, and a
     rewritten crawl gets a parse of its own.  A write that did not finish
-    leaves no success marker and is redone.
+    leaves no success marker and is ignored.  Each writer takes a folder of
+    its own under the version, so jobs parsing the same crawl at once never
+    write over each other; any finished one is read.
     """
     source = tables.table_path(data_dir, "crawl_responses")
-    path = work_path(spark, f"pages/{file_io.content_version(source)}")
+    base = work_path(spark, f"pages/{file_io.content_version(source)}")
     table = pg.with_parse(pg.decode_pages(tables.crawl_responses(spark, data_dir)))
-    if file_io.path_exists(f"{path}/_SUCCESS"):
-        return spark.read.schema(table.schema).parquet(path)
-    return writers.replace_table(spark, table, path)
+    for name in sorted(file_io.list_names(base)):
+        if file_io.path_exists(f"{base}/{name}/_SUCCESS"):
+            return spark.read.schema(table.schema).parquet(f"{base}/{name}")
+    return writers.replace_table(spark, table, f"{base}/{uuid.uuid4().hex[:12]}")
 
 
 def parsed_crawl(spark: SparkSession, data_dir: str) -> DataFrame:

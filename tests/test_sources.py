@@ -69,12 +69,13 @@ def test_crawl_parse_is_stored_once_per_crawl_version(spark, data_root, tmp_path
     crawl = folder / "crawl_responses.parquet"
     shutil.copy(f"{data_root}/sf0.001/crawl_responses.parquet", crawl)
     first = sorted(discover.stored_pages(spark, str(folder)).select("url", "p.page_title").collect())
-    filesystem, marker = files.filesystem_of(
-        f"{work_path(spark, 'pages/' + files.content_version(str(crawl)))}/_SUCCESS"
-    )
+    version_dir = work_path(spark, "pages/" + files.content_version(str(crawl)))
+    [copy] = files.list_names(version_dir)
+    filesystem, marker = files.filesystem_of(f"{version_dir}/{copy}/_SUCCESS")
     written_at = filesystem.get_file_info(marker).mtime_ns
     again = sorted(discover.stored_pages(spark, str(folder)).select("url", "p.page_title").collect())
-    assert again == first and filesystem.get_file_info(marker).mtime_ns == written_at
+    assert again == first and files.list_names(version_dir) == [copy]
+    assert filesystem.get_file_info(marker).mtime_ns == written_at
     assert first == sorted(discover.parse_crawl(tables.crawl_responses(spark, str(folder)))
                            .select("url", "p.page_title").collect())
     # A rewritten crawl is a new version and gets a parse of its own.
