@@ -18,6 +18,7 @@ None of them funnels all rows through one task:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,13 +107,17 @@ def with_previous(df: DataFrame, group: list[str], order: list[str], block: Colu
     # shuffle (Spark reuses the exchange) and the block summary needs no other.
     summaries = marked.groupBy(*group, "_blk").agg(F.max_by("_rec", "_key").alias("_last"))
     across = Window.partitionBy(*group).orderBy("_blk")
-    edges = summaries.select(*group, "_blk", F.lag("_last").over(across).alias("_before"))
+    keys = [*group, "_blk"]
+    edges = summaries.select(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)],
+                             F.lag("_last").over(across).alias("_before"))
     # Only the first row of each block needs the previous block; the join
-    # side is one row per block, far smaller than the rows.
-    firsts = marked.where(F.col(name).isNull()).drop(name).join(edges, [*group, "_blk"], "left")
-    firsts = firsts.withColumnRenamed("_before", name)
+    # side is one row per block, far smaller than the rows.  Keys match
+    # null-safely, so a group whose key is null is linked like any other.
+    firsts = marked.where(F.col(name).isNull()).drop(name)
+    match = [F.col(k).eqNullSafe(F.col(f"_e{i}")) for i, k in enumerate(keys)]
+    linked = firsts.join(edges, reduce(lambda a, b: a & b, match), "left").withColumnRenamed("_before", name)
     rest = marked.where(F.col(name).isNotNull())
-    return rest.unionByName(firsts.select(*rest.columns)).drop("_blk", "_rec", "_key")
+    return rest.unionByName(linked.select(*rest.columns)).drop("_blk", "_rec", "_key")
 
 
 def consecutive_pair_counts(df: DataFrame, group: list[str], seq: str, fields: list[str],

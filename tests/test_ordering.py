@@ -62,6 +62,8 @@ def test_with_previous_links_blocks_and_breaks_ties(spark):
     # Group "a" holds half the rows; times repeat, so the id breaks ties, and
     # blocks of ten time units leave some blocks empty.
     rows = [("a" if i % 2 == 0 else f"g{i % 3}", (i * 7) % 45 + (30 if i > 60 else 0), i) for i in range(90)]
+    # A group with a null key spans several blocks too.
+    rows += [(None, t, 100 + i) for i, t in enumerate((3, 14, 14, 27, 58))]
     df = spark.createDataFrame(rows, "g string, t int, id int").repartition(4)
     out = with_previous(df, ["g"], ["t", "id"], F.floor(F.col("t") / 10), ["id", "t"])
     got = {r.id: (r.prev.id if r.prev is not None else None) for r in out.collect()}
