@@ -103,8 +103,8 @@ def with_previous(df: DataFrame, group: list[str], order: list[str], block: Colu
     blocked = df.withColumn("_blk", block).withColumn("_rec", record).withColumn("_key", key)
     inside = Window.partitionBy(*group, "_blk").orderBy(*order)
     marked = blocked.withColumn(name, F.lag("_rec").over(inside))
-    # Derived from the windowed rows, so every branch below reads the same
-    # shuffle (Spark reuses the exchange) and the block summary needs no other.
+    # One summary row per block (its last row), a plain aggregate that Spark
+    # combines map-side before the shuffle.
     summaries = marked.groupBy(*group, "_blk").agg(F.max_by("_rec", "_key").alias("_last"))
     across = Window.partitionBy(*group).orderBy("_blk")
     keys = [*group, "_blk"]
