@@ -64,7 +64,9 @@ def content_version(uri: str) -> str:
     """A digest of the file or folder at ``uri``: names, sizes and modification times of its files.
 
     Equal digests mean the stored data is unchanged, so a result derived from
-    it can be reused; any rewrite changes the digest.  Only metadata is read.
+    it can be reused; a rewrite changes the digest wherever the store reports
+    modification times (local, HDFS and object stores do).  Only metadata is
+    read.
     """
     from pyarrow import fs as pafs
 
