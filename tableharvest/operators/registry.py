@@ -80,13 +80,16 @@ def latest_registry(registry: DataFrame, by: str = "seq") -> DataFrame:
     )
 
 
-def check_registry(files: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every stored file against its latest entry; flags are never null."""
+def check_registry(files: DataFrame, registry: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every stored file against its latest entry; flags are never null.
+
+    ``keep`` names further columns of ``files`` to carry along.
+    """
     latest = latest_registry(registry, "seq").select(
         F.col("file_path").alias("_rpath"), F.col("hash").alias("registered_hash"),
         F.col("download_date").alias("last_download"),
     )
-    hashed = files.select("file_path", pl.md5_hex(F.col("content")).alias("md5"))
+    hashed = files.select("file_path", pl.md5_hex(F.col("content")).alias("md5"), *keep)
     joined = hashed.join(latest, F.col("file_path") == F.col("_rpath"), "left")
     return joined.select(
         "file_path",
@@ -95,16 +98,19 @@ def check_registry(files: DataFrame, registry: DataFrame) -> DataFrame:
         F.coalesce(F.col("registered_hash") == F.col("md5"), F.lit(False)).alias("hash_match"),
         "registered_hash",
         "last_download",
+        *keep,
     )
 
 
 def changed_files(files: DataFrame, registry: DataFrame) -> DataFrame:
-    checked = check_registry(files, registry).where(F.col("exists") & ~F.col("hash_match"))
-    meta = files.select("file_path", "file_size", "modification_date")
+    """Stored files whose digest differs from their latest entry, and whether an older entry had it."""
+    checked = check_registry(files, registry, keep=("file_size", "modification_date")).where(
+        F.col("exists") & ~F.col("hash_match")
+    )
     known = valid_entries(registry).select(
         F.col("file_path").alias("_kpath"), F.col("hash").alias("_khash")
     ).distinct()
-    out = checked.join(meta, "file_path").join(
+    out = checked.join(
         known, (F.col("file_path") == F.col("_kpath")) & (F.col("md5") == F.col("_khash")), "left"
     )
     return out.select(
