@@ -31,6 +31,7 @@ from tableharvest.plans import discover as disc
 from tableharvest.plans import ingest as ingest_job
 from tableharvest.session import fresh_path, materialize, work_path
 from tableharvest.sources import download_log, tables, writers
+from tableharvest.sources import files as file_io
 from tableharvest.sources import registry_store as reg_io
 
 BASE_URL = urls.DEFAULT_BASE_URL
@@ -450,7 +451,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, root = _ingest(spark, data_dir)
-    manifest = spark.read.parquet(f"{root}/manifest")
+    manifest = spark.read.schema(file_io.EXPORT_SCHEMA).parquet(f"{root}/manifest")
     return manifest.where("written").select("file_path", "size", "md5")
 
 

@@ -96,3 +96,25 @@ def test_overwrite_reruns_keep_one_log_row_per_link(spark, data_root, tmp_path):
     latest = state.where(F.col("modification_date") == F.lit(dt.datetime(2025, 3, 1))).count()
     assert latest == spark.read.parquet(f"{root}/files").where(
         F.col("modification_date") == F.lit(dt.datetime(2025, 3, 1))).count()
+
+
+def test_run_after_a_run_that_stored_nothing(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    crawl = tables.crawl_responses(spark, folder)
+    parsed = discover.parse_crawl(crawl)
+    links = discover.resolve_workbook_links(spark, discover.catalog_from_pages(parsed), parsed)
+    workbooks = tables.workbook_responses(spark, folder)
+    stored = tables.stored_files(spark, folder)
+    registry = reg.read_registry(tables.hash_registry(spark, folder))
+    root = str(tmp_path / "state")
+
+    # The first run only saw failed requests, so it stores nothing.
+    failing = workbooks.where(F.col("status_code").isNull() | (F.col("status_code") != 200))
+    first = ingest.ingest(spark, links, failing, stored, registry, root, dt.datetime(2025, 1, 1))
+    assert first.where(F.col("processing_status") == "success").count() == 0
+
+    second = ingest.ingest(spark, links, workbooks, stored, registry, root, dt.datetime(2025, 2, 1))
+    successes = {r.file_path for r in second.where(F.col("processing_status") == "success").collect()}
+    assert successes
+    stored_paths = {r.file_path for r in spark.read.schema(schemas.STORED_FILES).parquet(f"{root}/files").collect()}
+    assert stored_paths == successes
