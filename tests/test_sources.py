@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow.parquet as pq
+import pytest
 
 from tableharvest.operators import registry as reg
 from tableharvest.sources import files, registry_store, tables
@@ -82,3 +83,23 @@ def test_crawl_parse_is_stored_once_per_crawl_version(spark, data_root, tmp_path
     version = files.content_version(str(crawl))
     os.utime(crawl, ns=(written_at, written_at + 1))
     assert files.content_version(str(crawl)) != version
+
+
+def test_content_version_of_a_folder(tmp_path):
+    import os
+
+    table = tmp_path / "table.parquet"
+    (table / "year=d22").mkdir(parents=True)
+    (table / "year=d22" / "part-0.parquet").write_bytes(b"one")
+    (table / "part-1.parquet").write_bytes(b"two")
+    first = files.content_version(str(table))
+    assert files.content_version(f"file:{table}") == first
+    # A rewritten file, an added file and a missing folder are all told apart.
+    stamp = os.stat(table / "part-1.parquet").st_mtime_ns
+    os.utime(table / "part-1.parquet", ns=(stamp, stamp + 1_000_000))
+    second = files.content_version(str(table))
+    assert second != first
+    (table / "year=d22" / "part-2.parquet").write_bytes(b"")
+    assert files.content_version(str(table)) not in (first, second)
+    with pytest.raises(FileNotFoundError):
+        files.content_version(str(tmp_path / "absent"))
