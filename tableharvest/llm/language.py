@@ -169,7 +169,7 @@ class Scorer:
         self.model, self.order = model, len(model.grams) - 1
         self.grams = [Lookup(x) for x in model.grams]
         self.contexts = [Lookup(x) for x in model.contexts]
-        self.costs = [x.astype(np.float32) for x in model.costs]
+        self.costs = model.costs
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """The code length of each text in each language."""
@@ -194,8 +194,9 @@ class Scorer:
 
     @staticmethod
     def _add(total: np.ndarray, text: np.ndarray, costs: np.ndarray, row: np.ndarray) -> None:
-        for lang in range(total.shape[1]):
-            total[:, lang] += np.bincount(text, costs[row, lang], minlength=len(total))
+        if len(text):
+            first = np.flatnonzero(np.diff(text, prepend=-1))
+            total[text[first]] += np.add.reduceat(costs[row], first, axis=0)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Language, its share of the probability and the bits it spends per byte."""
