@@ -21,45 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm.words import slices, text_bytes
+from tableharvest.llm.words import Lookup, slices, text_bytes
 
 UNKNOWN = "und"
 ORDER = 3
 BLOCK = 300_000
 SAMPLE_TEXTS = 1000
 RESULT = "struct<lang_pred:string, score:double, bits_per_byte:double>"
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class Lookup:
-    """Finds the row of a 64-bit key by open addressing, for whole arrays at once."""
-
-    def __init__(self, keys: np.ndarray):
-        bits = max(4, int(len(keys) * 4).bit_length())
-        self.shift, self.last = np.uint64(64 - bits), 2**bits - 1
-        self.keys, self.rows = np.zeros(2**bits, np.uint64), np.full(2**bits, -1, np.int32)
-        rows, slots = np.arange(len(keys), dtype=np.int32), self._slots(keys)
-        while len(rows):
-            free = self.rows[slots] < 0
-            self.rows[slots[free]] = rows[free]  # of several rows, one gets the slot
-            self.keys[slots] = keys[self.rows[slots]]
-            left = self.rows[slots] != rows
-            rows, slots = rows[left], (slots[left] + 1) & self.last
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * _SPREAD) >> self.shift).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key, -1 for keys that are not there."""
-        slots = self._slots(keys)
-        found = self.rows[slots]
-        open_ = np.flatnonzero((found >= 0) & (self.keys[slots] != keys))
-        while len(open_):
-            slots[open_] = (slots[open_] + 1) & self.last
-            now = self.rows[slots[open_]]
-            found[open_] = now
-            open_ = open_[(now >= 0) & (self.keys[slots[open_]] != keys[open_])]
-        return found
 
 
 class Model(NamedTuple):

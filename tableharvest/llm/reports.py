@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import language
+from tableharvest.llm import language, secrets, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +25,28 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(_fold(3) != 1))
     found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language.language("text", model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", tokens.token_counts("text", path).alias("n"))
+    return counted.select("doc_id", "n.*", (F.col("n.n_tokens") > 1024).alias("over_limit"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the pattern matches, and all spans."""
+    docs = _table(spark, data_dir, "documents")
+    ratio = secrets.fit(secrets.samples(docs))
+    found = docs.select("doc_id", secrets.secret_spans("text", ratio).alias("found"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter("found", lambda x: x["kind"] != "random")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), number("random"),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
