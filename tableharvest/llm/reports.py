@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import language, secrets, tokens
+from tableharvest.llm import language, quality, secrets, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda x: x["kind"] != "random")
     return found.select("doc_id", number("assign"), number("access"), number("hex"), number("random"),
                         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    labels = quality.sample_labels(_table(spark, data_dir, "labels").where(_fold(5) != 0))
+    model = quality.fit(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality.quality("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
