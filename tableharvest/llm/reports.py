@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import language, quality, secrets, tokens
+from tableharvest.llm import contamination, language, quality, secrets, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality.quality("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or in reordered parts."""
+    return contamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
