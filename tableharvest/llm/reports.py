@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import contamination, language, quality, secrets, tokens
+from tableharvest.llm import contamination, language, mixing, quality, secrets, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or in reordered parts."""
     return contamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a mix of the sources weighted by the square root of their size."""
+    return mixing.mix(_table(spark, data_dir, "documents"))
