@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import contamination, language, mixing, quality, secrets, tokens
+from tableharvest.llm import contamination, jaccard, language, mixing, quality, secrets, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix of the sources weighted by the square root of their size."""
     return mixing.mix(_table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents with nine tenths of their three-word shingles in common."""
+    return jaccard.similar_texts(_table(spark, data_dir, "documents"), size=3, percent=90)
