@@ -165,6 +165,16 @@ def _blocks(edges: DataFrame, sizes: DataFrame) -> DataFrame:
         "doc_id", "block", "shard", F.least("shard", "other").alias("one"), F.greatest("shard", "other").alias("two"))
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """Narrow rows, marked for a broadcast if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among ``ids``; those without an id stay."""
+    return docs.join(_sent(materialize(ids)), "doc_id", "left_anti").select(docs.columns)
+
+
 def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The class of each text: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -194,8 +204,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
         np.minimum.at(least, group, ids)
         return pa.table({"doc_id": ids, "least": least[group]})
 
-    wanted = F.broadcast(blocks) if blocks.count() <= BROADCAST_ROWS else blocks
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = docs.select("doc_id", "text").join(_sent(blocks), "doc_id")
     found = texts.groupBy("block", "one", "two").applyInArrow(search, "doc_id long, least long")
     classes = components(found).withColumnRenamed("id", "first")
     return named.join(classes, "first", "left").select(

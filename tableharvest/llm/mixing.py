@@ -20,6 +20,7 @@ BLOCK_DOCS = 100
 FRAME = 1000
 PART_DOCS = 50_000
 MOST_SOURCES = 500
+BROADCAST_PARTS = 2000
 
 
 def quotas(weights: DataFrame, frame: int = FRAME) -> DataFrame:
@@ -65,25 +66,28 @@ def frame_order(quota: DataFrame, frame: int = FRAME) -> DataFrame:
 
 
 def numbered(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id`` and ``source`` with a ``number`` from 0 within the source, in a shuffled order.
+    """The rows of ``docs`` (as ``row``) with a ``number`` from 0 within their ``source``, in a shuffled order.
 
     The ids are spread over parts of at most about PART_DOCS documents, which are
     numbered one after another, so that no task orders a whole source.
     """
     parts = docs.count() // PART_DOCS + 1
     mark = F.xxhash64("doc_id", F.lit(seed))
-    spread = docs.select("doc_id", "source", mark.alias("mark"), F.pmod(mark, F.lit(parts)).alias("part"))
-    sizes = spread.groupBy("source", "part").agg(F.count("*").alias("size"))
+    part = F.pmod(mark, F.lit(parts)).alias("part")
+    sizes = docs.select("source", part).groupBy("source", "part").agg(F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size")
     starts = sizes.select(F.col("source").alias("of"), F.col("part").alias("of_part"), before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("source", "part").orderBy("mark", "doc_id")) - 1
-    placed = spread.withColumn("within", within).join(
+    if parts <= BROADCAST_PARTS:
+        starts = F.broadcast(starts)
+    within = F.row_number().over(Window.partitionBy("source", "part").orderBy("mark", "row.doc_id")) - 1
+    rows = docs.select("source", part, mark.alias("mark"), F.struct("*").alias("row"))
+    placed = rows.withColumn("within", within).join(
         starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
-    return placed.select("doc_id", "source", (F.col("before") + F.col("within")).alias("number"))
+    return placed.select("source", "row", (F.col("before") + F.col("within")).alias("number"))
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """Each document's place in the mix: ``doc_id``, ``source``, ``block``, ``slot``, ``position``, ``in_target``.
+    """The documents with their place in the mix: ``block``, ``slot``, ``position`` and ``in_target``.
 
     Sorted by ``position``, the documents follow the target ``weights`` (``source``,
     ``weight``); without them a source weighs the square root of its size, which
@@ -91,29 +95,32 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_docs: int = BLO
     its slots stay empty and the others go on.  ``in_target`` tells the slots before
     the first source runs short, where the proportions hold.
 
-    A source without a weight gets one slot in a frame.  A null source is one of
-    its own.  Rows with equal or null ids each have a place.  ValueError: more than
-    MOST_SOURCES sources.
+    ``docs`` needs ``doc_id`` and ``source``; other columns pass through, except those
+    named like the new ones.  A source without a weight gets one slot in a frame.
+    A null source is one of its own.  Rows with equal or null ids each have a place.
+    ValueError: more than MOST_SOURCES sources.
     """
     sizes = docs.groupBy("source").agg(F.count("*").alias("docs"))
     if (n := sizes.count()) > MOST_SOURCES:
         raise ValueError(f"{n} sources; at most {MOST_SOURCES} can be mixed")
     if weights is None:
-        asked = sizes.select("source", "docs", F.sqrt("docs").alias("weight"))
+        asked = sizes.select("source", F.sqrt("docs").alias("weight"))
     else:
         given = weights.groupBy(F.col("source").alias("of")).agg(F.sum("weight").alias("weight"))
-        asked = sizes.join(given, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "docs", "weight")
+        asked = sizes.join(given, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "weight")
     quota = quotas(asked)
-    slots = frame_order(quota).select(F.col("source").alias("of"), "quota", "turn", F.col("slot").alias("in_frame"))
-    end = sizes.join(quota.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).agg(
+    slots = frame_order(quota).select(F.col("source").alias("of"), "turn", F.col("slot").alias("in_frame"))
+    quota = quota.select(F.col("source").alias("named"), "quota")
+    end = sizes.join(quota, F.col("source").eqNullSafe(F.col("named"))).agg(
         F.min(F.floor(F.floor(F.col("docs") / block_docs) * FRAME / F.col("quota")))).first()[0] or 0
 
     blocks = numbered(docs).withColumn("block", F.floor(F.col("number") / block_docs))
-    quota_of = F.broadcast(quota.select(F.col("source").alias("named"), F.col("quota").alias("per_frame")))
-    blocks = blocks.join(quota_of, F.col("source").eqNullSafe(F.col("named")))
+    blocks = blocks.join(F.broadcast(quota), F.col("source").eqNullSafe(F.col("named")))
     placed = blocks.join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("of"))
-                         & (F.pmod("block", F.col("per_frame").cast("long")) == F.col("turn")))
-    slot = F.floor(F.col("block") / F.col("per_frame")) * FRAME + F.col("in_frame")
-    return placed.select("doc_id", "source", "block", slot.alias("slot"),
-                         (slot * block_docs + F.pmod("number", F.lit(block_docs))).alias("position"),
-                         (slot < end).alias("in_target"))
+                         & (F.pmod("block", F.col("quota").cast("long")) == F.col("turn")))
+    slot = F.floor(F.col("block") / F.col("quota")) * FRAME + F.col("in_frame")
+    placed = placed.withColumn("slot", slot)
+    new = {"block": F.col("block"), "slot": F.col("slot"),
+           "position": F.col("slot") * block_docs + F.pmod("number", F.lit(block_docs)), "in_target": F.col("slot") < end}
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in new),
+                         *(value.alias(name) for name, value in new.items()))

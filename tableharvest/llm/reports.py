@@ -68,7 +68,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix of the sources weighted by the square root of their size."""
-    return mixing.mix(_table(spark, data_dir, "documents"))
+    return mixing.mix(_table(spark, data_dir, "documents").select("doc_id", "source"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
