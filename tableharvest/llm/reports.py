@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import contamination, jaccard, language, mixing, quality, secrets, tokens
+from tableharvest.llm import contamination, jaccard, language, mixing, quality, secrets, tokens, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents with nine tenths of their three-word shingles in common."""
     return jaccard.similar_texts(_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and classes of all embedding vectors with a cosine of at least 0.9."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
