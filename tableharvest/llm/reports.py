@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import contamination, jaccard, language, mixing, quality, secrets, tokens, vectors
+from tableharvest.llm import contamination, jaccard, language, mixing, ngrams, quality, secrets, tokens, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and classes of all embedding vectors with a cosine of at least 0.9."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def predictability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the word pairs of all documents predict each document."""
+    return ngrams.backoff_scores(_table(spark, data_dir, "documents"))
