@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import contamination, jaccard, language, mixing, ngrams, quality, secrets, tokens, vectors
+from tableharvest.llm import contamination, jaccard, language, mixing, ngrams, passages, quality, secrets, tokens, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the word pairs of all documents predict each document."""
     return ngrams.backoff_scores(_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least fifty words that a document shares with an earlier one."""
+    return passages.shared_passages(_table(spark, data_dir, "documents"))
