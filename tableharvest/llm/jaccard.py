@@ -4,20 +4,21 @@ Two texts are linked when the Jaccard similarity of their shingle sets reaches a
 threshold; no link is missed.  Texts with equal sets are taken as one.  The others
 are searched for by T-occurrence:
 
-1. A partner of a text with n shingles shares at least T = threshold * n of them,
-   so it has one of the text's n - T + 1 rarest.  Texts without a common rare
-   shingle are apart; the rest fall into blocks.
+1. Shingles are dealt into parts by their hash, into more parts than two linked
+   texts can have different shingles.  So some part is the same in both.  Texts
+   without an equal part are apart; the others fall into blocks.
 2. Within a block, each shingle has a list of the texts with it.  DivideSkip merges
    the short lists of a text's shingles, keeps the texts that occur often enough to
-   reach T, and looks these up in the long lists by binary search.
+   reach the overlap T that a partner needs, and looks these up in the long lists
+   by binary search.
 
 A block of many texts is cut into shards and each pair of shards is searched by itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,70 +26,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableharvest.llm.components import components
-from tableharvest.llm.words import Lookup, shingle_sets
+from tableharvest.llm.words import mixed, shingle_sets
 from tableharvest.session import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-SAMPLE_TEXTS = 5000
-COMMON_MOST = 500_000
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 2_000_000
 
 
-class Common(NamedTuple):
-    """Shingles that are frequent in a sample, rarest first."""
-
-    shingles: np.ndarray
-
-
 def least_shared(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many of its n shingles a text shares at least with any partner."""
     return -(-n * percent // 100)
 
 
-def common_shingles(docs: DataFrame, size: int, sample_texts: int = SAMPLE_TEXTS) -> Common:
-    """The shingles in at least three of about ``sample_texts`` texts.
+class Parts:
+    """Keys of which two linked texts have one in common.
 
-    They only set the order in which shingles count as rare; any order gives the
-    same links, so the sample bounds the work and not the result.
+    Texts are compared within levels of similar size, each with its own number of
+    parts.  A text with n shingles differs from a partner in at most
+    d = n * (1 - threshold) / threshold of them, so all parts but d are equal in both.
+    The key of a part is the hash of its shingles.  A part with a single shingle
+    or none would tie texts that only share a common phrase, so it gets a key
+    only in a text with at most d fuller parts: in others, a fuller one is equal too.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"], size))
-            found, n = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
-
-    texts = docs.select("text").dropna()
-    share = min(1.0, sample_texts / max(texts.count(), 1))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    counts = drawn.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    frequent = counts.where("n >= 3").orderBy(F.desc("n"), "shingle").limit(COMMON_MOST).toArrow()
-    return Common(frequent["shingle"].to_numpy().view(np.uint64)[::-1].copy())
-
-
-def shingle_keys(docs: DataFrame, size: int, percent: int, common: Common) -> DataFrame:
-    """Per text: ``n_shingles``, a ``digest`` of the set and the ``rare`` shingles a partner has one of."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def keys(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        order = Lookup(shared.value.shingles)
-        mixer = np.random.default_rng(4).integers(1, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    def __init__(self, percent: int):
+        self.percent, self.begins, self.parts = percent, [1], []
+
+    def _grow(self, n: int) -> None:
+        """Add levels until one begins above ``n``."""
+        p = self.percent
+        while self.begins[-1] <= n:
+            begin = self.begins[-1]
+            end = max(begin + 1, -(-begin * 100 // min(p, 80)))
+            differ = (100 - p) * 2 * (end - 1) // (100 + p)
+            self.parts.append(max(differ + 1, 2 + 2 * begin * (100 - p) // p))
+            self.begins.append(end)
+
+    def keys(self, own: np.ndarray) -> np.ndarray:
+        """The keys of a set of shingles, given in hash order."""
+        if not len(own):
+            return own
+        most = len(own) * 100 // self.percent
+        self._grow(most)
+        level = int(np.searchsorted(self.begins, len(own), side="right")) - 1
+        levels = [level, level + 1] if most >= self.begins[level + 1] else [level]
+        return np.concatenate([self._at(own, x) for x in levels])
+
+    def _at(self, own: np.ndarray, level: int) -> np.ndarray:
+        n = self.parts[level]
+        part = ((own >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+        first = np.flatnonzero(np.diff(part, prepend=np.uint64(n)))
+        content, part = np.add.reduceat(mixed(own), first), part[first]
+        full = np.diff(first, append=len(own)) > 1
+        if full.sum() > len(own) * (100 - self.percent) // self.percent:
+            content, part = content[full], part[full]
+        else:
+            empty = np.setdiff1d(np.arange(n, dtype=np.uint64), part)
+            content, part = np.append(content, np.zeros(len(empty), np.uint64)), np.append(part, empty)
+        return mixed(content + mixed(part + np.uint64(level * 2**32)))
+
+
+def shingle_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per text: ``n_shingles``, a ``digest`` of the set, and the ``keys`` of which a partner has one."""
+
+    def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = Parts(percent)
         for texts in columns:
-            numbers, digests, rare = [], [], []
+            numbers, digests, keys = [], [], []
             for own in shingle_sets(texts, size):
-                rank = order.find(own)
-                first = np.concatenate((own[rank < 0], own[rank >= 0][np.argsort(rank[rank >= 0])]))
                 numbers.append(len(own))
-                digests.append(((own ^ (own >> np.uint64(31))) * mixer[:, None]
-                                ^ (own >> np.uint64(17))).sum(axis=1, dtype=np.uint64).tobytes())
-                rare.append(first[: len(own) - least_shared(len(own), percent) + 1 if len(own) else 0].view(np.int64))
+                digests.append(hashlib.blake2b(own, digest_size=16).digest())
+                keys.append(parts.keys(own).view(np.int64))
             yield pa.StructArray.from_arrays(
-                [pa.array(numbers, pa.int64()), pa.array(digests, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                ["n_shingles", "digest", "rare"])
+                [pa.array(numbers, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["n_shingles", "digest", "keys"])
 
-    found = F.arrow_udf(keys, "struct<n_shingles:bigint, digest:binary, rare:array<bigint>>")("text")
+    found = F.arrow_udf(describe, "struct<n_shingles:bigint, digest:binary, keys:array<bigint>>")("text")
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", found.alias("k")).select("doc_id", "k.*")
 
 
@@ -165,14 +180,14 @@ def _blocks(edges: DataFrame, sizes: DataFrame) -> DataFrame:
         "doc_id", "block", "shard", F.least("shard", "other").alias("one"), F.greatest("shard", "other").alias("two"))
 
 
-def _sent(rows: DataFrame) -> DataFrame:
+def sent(rows: DataFrame) -> DataFrame:
     """Narrow rows, marked for a broadcast if they are few enough."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``; those without an id stay."""
-    return docs.join(_sent(materialize(ids)), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent(materialize(ids)), "doc_id", "left_anti").select(docs.columns)
 
 
 def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -183,18 +198,16 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     only shingle; a null text or one without words has none and no links.  Rows
     without an id are left out; rows with the same id are one member.
     """
-    keys = materialize(shingle_keys(docs, size, percent, common_shingles(docs, size)))
-    some = keys.where("n_shingles > 0")
-    copies = materialize(some.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    named = keys.join(copies.select("digest", "first"), "digest", "left").select(
-        "doc_id", "n_shingles", "rare", F.when(F.col("n_shingles") > 0, F.coalesce("first", "doc_id"))
-        .otherwise(F.col("doc_id")).alias("first"))
+    sets = materialize(shingle_keys(docs, size, percent))
+    digests = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = sent(materialize(digests.where("n > 1").select("digest", "first")))
+    named = sets.join(copies, "digest", "left").withColumn("first", F.coalesce("first", "doc_id"))
     own = named.where(F.col("doc_id") == F.col("first"))
 
-    rare = own.select("doc_id", F.explode("rare").alias("key"))
-    shared = materialize(rare.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-                         .where("least < most").select("key", "least"))
-    edges = rare.join(shared, "key").where("doc_id > least").select("doc_id", "least").distinct()
+    keys = own.select("doc_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    shared = sent(materialize(shared.where("least < most").select("key", "least")))
+    edges = keys.join(shared, "key").where("doc_id > least").select("doc_id", "least").distinct()
     blocks = materialize(_blocks(edges, own.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))))
 
     def search(table: pa.Table) -> pa.Table:
@@ -204,7 +217,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
         np.minimum.at(least, group, ids)
         return pa.table({"doc_id": ids, "least": least[group]})
 
-    texts = docs.select("doc_id", "text").join(_sent(blocks), "doc_id")
+    texts = docs.select("doc_id", "text").join(sent(blocks), "doc_id")
     found = texts.groupBy("block", "one", "two").applyInArrow(search, "doc_id long, least long")
     classes = components(found).withColumnRenamed("id", "first")
     return named.join(classes, "first", "left").select(
