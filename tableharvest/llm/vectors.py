@@ -95,18 +95,22 @@ def blocks(placed: DataFrame) -> DataFrame:
 
 
 def _join_block(table: pa.Table, cosine: float) -> pa.Table:
-    """For each own vector of a block: the linked vectors, counted, and the smallest id among them."""
+    """The links of a block's own vectors, counted, and the smallest id that links in the block reach."""
     own = table["own"].to_numpy()
-    ids, n = table["id"].to_numpy(), table["n"].to_numpy()
+    ids, place = np.unique(table["id"].to_numpy(), return_inverse=True)
     vectors = unit_rows(pa.concat_arrays(table["vector"].chunks))
-    met, met_ids, met_n = vectors[~own], ids[~own], n[~own]
-    links, least = np.zeros(own.sum(), np.int64), ids[own].copy()
-    for start in range(0, len(links) if len(met) else 0, 500):
-        near = vectors[own][start : start + 500] @ met.T >= cosine
-        links[start : start + 500] = near @ met_n
-        smallest = np.where(near, met_ids, np.iinfo(np.int64).max).min(axis=1)
-        least[start : start + 500] = np.minimum(least[start : start + 500], smallest)
-    return pa.table({"id": ids[own], "links": links, "least": least})
+    rows, met, met_n = vectors[own], vectors[~own], table["n"].to_numpy()[~own]
+    row_at, met_at = place[own], place[~own]
+    links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for start in range(0, len(rows) if len(met) else 0, 500):
+        near = rows[start : start + 500] @ met.T >= cosine
+        at = row_at[start : start + 500]
+        links[at] = near @ met_n
+        for i in np.flatnonzero(near.sum(axis=1) > 0):
+            groups = np.unique(group[np.append(met_at[near[i]], at[i])])
+            if len(groups) > 1:
+                group[np.isin(group, groups)] = groups[0]
+    return pa.table({"id": ids, "links": links, "least": ids[group]})
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
