@@ -8,6 +8,7 @@ closes elements implicitly the way the harvest needs:
 - an ``a`` ends at the next ``a`` start tag or when its parent ends;
 - a ``td``/``th`` ends at the next cell or row of the same table, a ``tr`` at
   the next row;
+- list items, terms, options and paragraphs end at the next one of their kind;
 - comments and the text of ``script`` and ``style`` hold no markup.
 
 The result per page: the first title, every anchor with an ``href`` in
@@ -22,6 +23,14 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
+#: Elements whose start tag ends an open one of these, unless the element around them begins in between.
+CLOSED_BY_NEXT = {
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "table"))),
+    "dt": (frozenset(("dt", "dd")), frozenset(("dl", "table"))),
+    "dd": (frozenset(("dt", "dd")), frozenset(("dl", "table"))),
+    "option": (frozenset(("option",)), frozenset(("select",))),
+    "p": (frozenset(("p",)), frozenset(("td", "th", "li", "div", "table"))),
+}
 CAPTION_TABLE_CLASS = "tableWidth"
 CAPTION_CELL_CLASS = "title"
 
@@ -87,6 +96,11 @@ class PageParser(HTMLParser):
             open_cell = self._find({"td", "th"}, stop=frozenset(("table", "tr")))
             if open_cell >= 0:
                 self._pop_to(open_cell)
+        elif tag in CLOSED_BY_NEXT:
+            closed, stop = CLOSED_BY_NEXT[tag]
+            open_item = self._find(closed, stop=stop)
+            if open_item >= 0:
+                self._pop_to(open_item)
         elif tag == "tr":
             open_row = self._find({"tr"}, stop=frozenset(("table",)))
             if open_row >= 0:

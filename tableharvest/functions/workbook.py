@@ -1,19 +1,18 @@
 """Metadata of an xlsx workbook read from its bytes.
 
 Only two ZIP members are opened: ``docProps/core.xml`` for the core
-properties and ``xl/workbook.xml`` for the sheet list.  Members larger than
-``MAX_MEMBER_BYTES`` once inflated are not read, so a hostile archive cannot
-exhaust an executor.  Any failure gives nulls, never an error.
+properties and ``xl/workbook.xml`` for the sheet list.  They are parsed while
+they are inflated and finished elements are dropped, so memory stays small
+whatever their size.  Any failure gives nulls, never an error.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
-MAX_MEMBER_BYTES = 64 * 1024 * 1024
-
 # XML namespaces of the Office Open XML core-properties part.
 DC = "http://purl.org/dc/elements/1.1/"
 DCTERMS = "http://purl.org/dc/terms/"
@@ -32,46 +31,41 @@ def _local(tag: str) -> str:
     return tag.rsplit("}", 1)[-1]
 
 
-def _read_member(archive: zipfile.ZipFile, name: str) -> bytes | None:
-    try:
-        info = archive.getinfo(name)
-    except KeyError:
-        return None
-    if info.file_size > MAX_MEMBER_BYTES:
-        return None
-    return archive.read(info)
+def _finished(archive: zipfile.ZipFile, name: str) -> Iterator[tuple[list[str], ElementTree.Element]]:
+    """Each element of a member when it ends, with the tags around it from the root on."""
+    around: list[ElementTree.Element] = []
+    with archive.open(name) as member:
+        for event, element in ElementTree.iterparse(member, events=("start", "end")):
+            if event == "start":
+                around.append(element)
+                continue
+            around.pop()
+            yield [e.tag for e in around], element
+            if around:
+                around[-1].remove(element)
 
 
 def core_properties(archive: zipfile.ZipFile) -> dict[str, str | None]:
     empty = {name: None for name, _, _ in CORE_FIELDS}
+    names = {f"{{{ns}}}{local}": name for name, ns, local in CORE_FIELDS}
+    out: dict[str, str | None] = {}
     try:
-        data = _read_member(archive, "docProps/core.xml")
-        if data is None:
-            return empty
-        root = ElementTree.fromstring(data)
+        for around, element in _finished(archive, "docProps/core.xml"):
+            if len(around) == 1 and element.tag in names:
+                out.setdefault(names[element.tag], element.text or None)
     except Exception:
         return empty
-    out = {}
-    for name, ns, local in CORE_FIELDS:
-        element = root.find(f"{{{ns}}}{local}")
-        text = element.text if element is not None else None
-        out[name] = text if text else None
-    return out
+    return empty | out
 
 
 def sheet_count(archive: zipfile.ZipFile) -> int | None:
     try:
-        data = _read_member(archive, "xl/workbook.xml")
-        if data is None:
-            return None
-        root = ElementTree.fromstring(data)
+        return sum(
+            1 for around, element in _finished(archive, "xl/workbook.xml")
+            if around and _local(around[-1]) == "sheets" and _local(element.tag) == "sheet"
+        )
     except Exception:
         return None
-    count = 0
-    for element in root.iter():
-        if _local(element.tag) == "sheets":
-            count += sum(1 for child in element if _local(child.tag) == "sheet")
-    return count
 
 
 def workbook_metadata(path: str | None, content: bytes | None) -> dict:

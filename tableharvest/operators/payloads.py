@@ -69,8 +69,11 @@ def payload_quarantine(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE
     return dedupe_by_id(rejected_bodies(responses, min_size))
 
 
-def rejected_bodies(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE) -> DataFrame:
-    """Every rejected 200 row with its reason, size, format and digest (copies kept)."""
+def rejected_bodies(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every rejected 200 row with its reason, size, format and digest (copies kept).
+
+    ``keep`` names further columns of ``responses`` to carry along.
+    """
     ok200 = responses.where(F.col("status_code") == 200)
     return with_validation(ok200, min_size).where(~F.col("is_valid")).select(
         "response_id", "request_id", "url", "attempt", "fetched_at",
@@ -78,6 +81,7 @@ def rejected_bodies(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE) -
         pl.detected_format(F.col("content")).alias("detected_format"),
         "reason",
         pl.sha256_hex(F.col("content")).alias("sha256"),
+        *keep,
     )
 
 
@@ -85,7 +89,7 @@ def classified_attempts(responses: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZ
     """Each attempt as ``not_found``, ``success`` or ``retry`` with its cause, bytes dropped."""
     v = with_validation(responses, min_size)
     status = F.col("status_code")
-    success = (status == 200) & F.col("is_valid")
+    success = F.coalesce((status == 200) & F.col("is_valid"), F.lit(False))
     kind = F.when(status == 404, F.lit("not_found")).when(success, F.lit("success")).otherwise(
         F.lit("retry")
     )

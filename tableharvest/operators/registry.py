@@ -26,7 +26,7 @@ def read_registry(raw: DataFrame) -> DataFrame:
     ts = text.parse_utc(F.col("entry_time"), "yyyy-MM-dd HH:mm:ss")
     typed = raw.select(
         "entry_seq",
-        F.trim(F.col("file_path")).alias("file_path"),
+        text.trim_ws(F.col("file_path")).alias("file_path"),
         F.when(good_hash, F.lower(F.col("hash"))).alias("hash"),
         date.alias("download_date"),
         ts.alias("entry_ts"),
@@ -122,10 +122,12 @@ def changed_files(files: DataFrame, registry: DataFrame) -> DataFrame:
 def backfill_registry(files: DataFrame, registry: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """New entries for stored files whose path has no valid entry."""
     registered = valid_entries(registry).select("file_path").distinct()
-    fresh = files.join(registered, "file_path", "left_anti")
+    # Hashed in the scan, so that the join moves digests and not contents.
+    hashed = files.select("file_path", pl.md5_hex(F.col("content")).alias("hash"))
+    fresh = hashed.join(registered, "file_path", "left_anti")
     return fresh.select(
         "file_path",
-        pl.md5_hex(F.col("content")).alias("hash"),
+        "hash",
         F.to_date(F.lit(run_ts)).alias("download_date"),
         F.lit(run_ts).cast("timestamp").alias("entry_ts"),
     )
@@ -154,13 +156,13 @@ def append_registry(registry: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def new_entries_only(entries: DataFrame, registry: DataFrame) -> DataFrame:
-    """Entries not yet in the registry with the same path, hash and date (rerun safety)."""
-    have = registry.select("file_path", "hash", "download_date").distinct()
-    return entries.join(have, ["file_path", "hash", "download_date"], "left_anti")
+    """Entries not yet in the registry with the same path, hash and time (rerun safety)."""
+    have = registry.select("file_path", "hash", "entry_ts").distinct()
+    return entries.join(have, ["file_path", "hash", "entry_ts"], "left_anti")
 
 
 def orphan_registry_entries(registry: DataFrame, files: DataFrame) -> DataFrame:
-    stored = files.select(F.trim(F.col("file_path")).alias("file_path")).distinct()
+    stored = files.select(text.trim_ws(F.col("file_path")).alias("file_path")).distinct()
     grouped = registry.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("entries"),
         F.max_by(F.struct("entry_seq", "hash"), F.col("entry_seq")).alias("e"),

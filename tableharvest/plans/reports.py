@@ -29,14 +29,15 @@ from tableharvest.operators import payloads as pay
 from tableharvest.operators import registry as reg
 from tableharvest.plans import discover as disc
 from tableharvest.plans import ingest as ingest_job
-from tableharvest.session import fresh_path, materialize, work_path
+from tableharvest.session import fresh_path, materialize
 from tableharvest.sources import download_log, tables, writers
 from tableharvest.sources import files as file_io
 from tableharvest.sources import registry_store as reg_io
+from tableharvest.streaming import jobs
 
 BASE_URL = urls.DEFAULT_BASE_URL
 # Run time used by reports that take one: after the last recorded run.
-RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
+RUN_TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return disc.discover_catalog_from_parsed(
-        spark, _parsed(spark, data_dir), work_path(spark, "catalog"), BASE_URL
+        spark, _parsed(spark, data_dir), fresh_path(spark, "catalog"), BASE_URL
     )
 
 
@@ -138,7 +139,7 @@ def resolve_workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed(spark, data_dir)
     catalog = _catalog(spark, data_dir, parsed)
     return disc.resolve_workbook_links(
-        spark, catalog, parsed, work_path(spark, "links"), BASE_URL
+        spark, catalog, parsed, fresh_path(spark, "links"), BASE_URL
     )
 
 
@@ -206,7 +207,7 @@ def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de-duplicated response log, written as a table."""
     workbooks = tables.workbook_responses(spark, data_dir)
     full = pay.dedupe_full(workbooks)
-    writers.replace_table(spark, full, work_path(spark, "workbook_responses_unique"))
+    writers.replace_table(spark, full, fresh_path(spark, "workbook_responses_unique"))
     return pay.dedupe_responses(workbooks)
 
 
@@ -221,12 +222,9 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected bodies with their reason, stored in a quarantine table (never the tree)."""
     workbooks = tables.workbook_responses(spark, data_dir)
-    rejected = pay.payload_quarantine(workbooks)
-    # Rejected rows are few: attach their bodies first, then drop repeated log rows.
-    bodies = rejected.join(workbooks.select("response_id", "content"), "response_id")
-    stored = writers.replace_table(
-        spark, pay.dedupe_by_id(bodies), work_path(spark, "payload_quarantine")
-    )
+    # The bodies of rejected rows stay with them, so no other body leaves the scan.
+    rejected = pay.dedupe_by_id(pay.rejected_bodies(workbooks, keep=("content",)))
+    stored = writers.replace_table(spark, rejected, fresh_path(spark, "payload_quarantine"))
     return stored.drop("content")
 
 
@@ -294,8 +292,8 @@ def validate_response_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = found.select("source", "response_id").distinct()
     bad_pages = crawl.join(ids.where(F.col("source") == "page").select("response_id"), "response_id")
     bad_books = workbooks.join(ids.where(F.col("source") == "workbook").select("response_id"), "response_id")
-    bad_pages.write.mode("overwrite").parquet(work_path(spark, "quarantine/crawl_responses"))
-    bad_books.write.mode("overwrite").parquet(work_path(spark, "quarantine/workbook_responses"))
+    bad_pages.write.mode("overwrite").parquet(fresh_path(spark, "quarantine/crawl_responses"))
+    bad_books.write.mode("overwrite").parquet(fresh_path(spark, "quarantine/workbook_responses"))
     return found
 
 
@@ -328,7 +326,7 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed registry; invalid entries are also stored in a quarantine table."""
     typed = materialize(_registry(spark, data_dir))
-    typed.where(~F.col("valid")).write.mode("overwrite").parquet(work_path(spark, "quarantine/hash_registry"))
+    typed.where(~F.col("valid")).write.mode("overwrite").parquet(fresh_path(spark, "quarantine/hash_registry"))
     return typed
 
 
@@ -490,7 +488,7 @@ def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.repo_texts(spark, data_dir)
     findings = materialize(corpus.rule_findings(docs))
     summary = materialize(corpus.findings_summary(docs, findings))
-    report = work_path(spark, "scan_report")
+    report = fresh_path(spark, "scan_report")
     writers.write_json_report(summary, f"{report}/summary")
     findings.orderBy("path", "line_no", "category").write.mode("overwrite").json(f"{report}/findings")
     return summary
@@ -522,3 +520,32 @@ def table_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     last = combined.groupBy("log_file").agg(F.max("run_ts").alias("t")).orderBy(F.col("t").desc()).limit(1)
     replayed = status.merge_log(spark, combined.join(last.select("log_file"), "log_file"), root)
     return lg.status_view(replayed)
+
+
+# Streams -----------------------------------------------------------------
+# Each reads a log table as a stream, a few files per batch, and returns what the
+# stream has made of all rows that are there.
+
+def _stream(job, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    # A stream takes a folder or a pattern; the pattern also fits a table of one file.
+    return job(spark, tables.table_path(data_dir, table) + "*", fresh_path(spark, f"stream/{job.__name__}"), max_files=8)
+
+
+def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(jobs.fetch_outcomes, spark, data_dir, "workbook_responses")
+
+
+def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(jobs.status_counts, spark, data_dir, "workbook_responses")
+
+
+def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(jobs.page_ingest, spark, data_dir, "crawl_responses")
+
+
+def stream_registry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(jobs.registry_latest, spark, data_dir, "hash_registry")
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(jobs.quarantine, spark, data_dir, "workbook_responses")

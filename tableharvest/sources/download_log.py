@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -27,9 +29,8 @@ def log_file_name(run_ts: dt.datetime) -> str:
 def write_download_log(log: DataFrame, log_dir: str, run_ts: dt.datetime) -> str:
     """Write ``log`` ordered by ``row_index`` to ``{log_dir}/download_log_{T}.csv``.
 
-    The sort runs distributed; the ordered partitions are then streamed by one
-    writer, because the log is a single file by design (one row per table of
-    the run).  Spark writes into a staging folder next to the target, and the
+    One task sorts and writes the rows, because the log is a single file by
+    design (one row per table of the run).  Spark writes into a staging folder next to the target, and the
     one part file is then moved into place, on local or remote storage alike.
     An existing log of the same run is never appended to.
     """

@@ -47,8 +47,6 @@ class FetchPolicy:
     backoff_cap_s: float = 30.0
     jitter: tuple[float, float] = (-0.1, 0.1)  # relative jitter added to each backoff delay
     spacing_s: float = 3.0  # pause between requests to one host
-    spacing_growth: float = 1.5  # applied to the spacing from the third failure in a row
-    spacing_cap_s: float = 30.0
     min_size: int = 5000
     user_agent: str = "tableharvest/0.1 (+statistics workbook harvester)"
 
@@ -109,15 +107,13 @@ def _accepted(policy: FetchPolicy, url: str, status, body) -> bool:
 
 def _fetch_partition(policy: FetchPolicy, transport: Transport, sleep: Callable[[float], None]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spacing: dict[str, float] = {}
-        failures: dict[str, int] = {}
         last_request: dict[str, float] = {}
         for batch in batches:
             out = []
             for url, host in zip(batch["url"], batch["host"]):
                 start = None
                 for attempt in range(1, policy.max_attempts + 1):
-                    wait = spacing.get(host, policy.spacing_s) - (time.monotonic() - last_request.get(host, -1e18))
+                    wait = policy.spacing_s - (time.monotonic() - last_request.get(host, -1e18))
                     if wait > 0:
                         sleep(wait)
                     sent = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -134,15 +130,6 @@ def _fetch_partition(policy: FetchPolicy, transport: Transport, sleep: Callable[
                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), elapsed, start))
                     success = status == 200 and _accepted(policy, url, status, body)
                     final = success or (status == 404 and not policy.retry_not_found)
-                    if success:
-                        failures[host] = 0
-                        spacing[host] = max(policy.spacing_s,
-                                            spacing.get(host, policy.spacing_s) / policy.spacing_growth ** 0.5)
-                    elif status != 404:
-                        failures[host] = failures.get(host, 0) + 1
-                        if failures[host] >= 3:
-                            spacing[host] = min(policy.spacing_cap_s,
-                                                spacing.get(host, policy.spacing_s) * policy.spacing_growth)
                     if final:
                         break
                     if attempt < policy.max_attempts:

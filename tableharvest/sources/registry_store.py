@@ -15,7 +15,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_entries(spark: SparkSession, entries: DataFrame, path: str) -> DataFrame:
-    """Append the entries not already stored (same path, hash and date); return what was added.
+    """Append the entries not already stored (same path, hash and time); return what was added.
 
     The new rows are computed and checkpointed before the append, so the job
     never reads the files it is writing.
@@ -41,4 +41,5 @@ def write_registry_csv(registry: DataFrame, path: str) -> None:
         F.date_format("download_date", "yyyy-MM-dd").alias("download_date"),
         F.date_format("entry_ts", "yyyy-MM-dd HH:mm:ss").alias("entry_time"),
     )
-    text.write.mode("error").option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
+    text.write.mode("error").option("header", True).option("nullValue", "NA").option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
