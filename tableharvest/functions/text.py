@@ -38,10 +38,6 @@ def micros_between(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    return micros_between(later, earlier) / F.lit(1_000_000.0)
-
-
 def parse_utc(text: Column, pattern: str) -> Column:
     """Parse local-time text as UTC whatever the session zone; null when unparsable."""
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))

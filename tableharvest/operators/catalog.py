@@ -24,15 +24,6 @@ def is_menu_url(url_col):
     return url_col.rlike(urls.MENU_URL_PATTERN)
 
 
-def menu_attempts(crawl: DataFrame, years=None) -> DataFrame:
-    """Fetch attempts of menu pages, restricted to the requested years before decoding."""
-    menus = crawl.where(is_menu_url(F.col("url")))
-    keys = [k[1:] for k in urls.year_keys(years)]
-    if keys:
-        menus = menus.where(F.regexp_extract("url", urls.MENU_URL_PATTERN, 1).isin(keys))
-    return menus
-
-
 def table_catalog(parsed_menus: DataFrame, base_url: str = urls.DEFAULT_BASE_URL,
                   years=None) -> DataFrame:
     """Table links of each year's menu pages, one row per kept anchor, in menu order.

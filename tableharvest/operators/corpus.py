@@ -59,26 +59,27 @@ def top_folder(path) -> F.Column:
 
 
 def rule_findings(docs: DataFrame) -> DataFrame:
-    """One finding per (R line, matching rule); the detail is the trimmed line."""
-    lines = corpus_lines(docs, ("R",))
-    marker = F.lit(False)
-    for m in APP_MARKERS:
-        marker = marker | (F.instr(F.col("text"), m) > 0)
-    app_folders = docs.where(marker).select(top_folder(F.col("path")).alias("_folder")).distinct()
-    lines = lines.withColumn("_folder", top_folder(F.col("path"))).join(
-        app_folders.withColumn("_app", F.lit(True)), "_folder", "left"
-    )
+    """One finding per (R line, matching rule); the detail is the trimmed line.
+
+    The rule on public apps holds only in folders with an app; its matches alone
+    are joined to those folders, so no other line is shuffled.
+    """
     hits = []
-    for severity, category, pattern in RULES:
+    for severity, category, pattern in (*RULES, PUBLIC_APP_RULE):
         cond = F.col("line").rlike(pattern)
         if category == "insecure_http":
             cond = cond & ~F.col("line").rlike(HTTP_EXEMPT_PATTERN)
         hits.append(F.when(cond, F.struct(F.lit(severity).alias("severity"), F.lit(category).alias("category"))))
-    severity, category, pattern = PUBLIC_APP_RULE
-    hits.append(F.when(F.coalesce(F.col("_app"), F.lit(False)) & F.col("line").rlike(pattern),
-                       F.struct(F.lit(severity).alias("severity"), F.lit(category).alias("category"))))
-    found = lines.select("path", "line_no", "line", F.explode(F.array_compact(F.array(*hits))).alias("h"))
-    return found.select("path", "line_no", "h.severity", "h.category", text.trim_ws(F.col("line")).alias("detail"))
+    found = corpus_lines(docs, ("R",)).select("path", "line_no", "line", F.explode(F.array_compact(F.array(*hits))).alias("h"))
+    found = found.select("path", "line_no", "h.severity", "h.category", text.trim_ws(F.col("line")).alias("detail"))
+
+    marker = F.lit(False)
+    for m in APP_MARKERS:
+        marker = marker | (F.instr(F.col("text"), m) > 0)
+    app_folders = docs.where(marker).select(top_folder(F.col("path")).alias("_folder")).distinct()
+    for_apps = F.col("category") == PUBLIC_APP_RULE[1]
+    in_apps = found.where(for_apps).withColumn("_folder", top_folder(F.col("path"))).join(app_folders, "_folder", "left_semi")
+    return found.where(~for_apps).unionByName(in_apps.drop("_folder"))
 
 
 def findings_summary(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -78,10 +78,6 @@ def resolve_links(catalog: DataFrame, page_info: DataFrame,
     )
 
 
-def empty_links(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.LINKS)
-
-
 def link_coverage(links: DataFrame) -> DataFrame:
     """Tables with and without a workbook URL per year, plus a total row (null year)."""
     has_url = ~urls.is_missing_url(F.col("excel_url"))

@@ -22,9 +22,5 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def write_json_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)

@@ -1,10 +1,7 @@
-"""Upsert targets for ``foreachBatch`` sinks without a table format.
+"""A small table that each batch of a stream writes in full, as a version of its own.
 
-Batch ``n`` reads the newest complete version written by an earlier batch
-and writes version ``n`` in full.  A batch that Structured Streaming replays
-after a failure rewrites the same version from the same input, so every
-upsert is idempotent.  With a transactional table format available, a
-``MERGE`` by key replaces this.
+A batch that is replayed after a failure rewrites the same version from the
+same input; readers take the newest complete one.
 """
 
 from __future__ import annotations
@@ -33,14 +30,6 @@ def version_path(root: str, n: int) -> str:
     return f"{root}/v{n:012d}"
 
 
-def read_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """The newest version written by a batch before ``batch_id`` (empty if none)."""
-    earlier = [v for v in versions(root) if v < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, earlier[-1]))
-
-
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     done = versions(root)
     if not done:
@@ -50,10 +39,3 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
-
-
-def upsert(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, key: list[str]) -> None:
-    """Replace the rows of ``updates``' keys in the table and write it as version ``batch_id``."""
-    current = read_before(spark, root, batch_id, updates.schema)
-    kept = current.join(updates.select(*key).distinct(), key, "left_anti")
-    write_version(kept.unionByName(updates), root, batch_id)
