@@ -5,9 +5,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tableharvest import schemas
-from tableharvest.functions import urls
+from tableharvest.functions import text, urls
 from tableharvest.functions.html import parse_page
 
 MAX_PAGE_ATTEMPTS = 5
@@ -136,3 +137,27 @@ def page_info(parsed: DataFrame) -> DataFrame:
         caption(F.col("p.number_cell"), F.col("p.description_cell")).alias("caption"),
         F.col("p.parse_error").alias("parse_error"),
     )
+
+
+def page_link_changes(crawl: DataFrame) -> DataFrame:
+    """The crawl runs in which a table page's first workbook link or its caption changed.
+
+    Each run that retrieved a page is compared with the one before that did, so
+    a moved or reworded table shows up before its workbook fetch fails.  Runs
+    without a usable response are passed over.  A page has one row per run, so
+    the ordered group stays small however often a run retried.
+    """
+    pages = usable_page_attempts(crawl).where(~F.contains(F.col("url"), F.lit("menu_tables.asp")))
+    best = pages.groupBy("url", "run_id").agg(F.min_by("body", F.struct("attempt", "response_id")).alias("body"))
+    parsed = best.select("url", "run_id", _parse_udf(F.decode(F.col("body"), PAGE_ENCODING)).alias("p"))
+    first = first_workbook_anchor(parsed)
+    seen = parsed.select(
+        "url", "run_id", F.when(first.isNotNull(), urls.absolute_url(first["href"], F.col("url"))).alias("workbook_url"),
+        text.squish(caption(F.col("p.number_cell"), F.col("p.description_cell"))).alias("caption"))
+    order = Window.partitionBy("url").orderBy("run_id")
+    compared = seen.select("*", *(F.lag(c).over(order).alias(f"previous_{c}") for c in ("run_id", "workbook_url", "caption")))
+    changed = compared.where(F.col("previous_run_id").isNotNull()).select(
+        "url", "run_id", "previous_run_id", "workbook_url", "previous_workbook_url", "caption", "previous_caption",
+        (~F.col("workbook_url").eqNullSafe(F.col("previous_workbook_url"))).alias("link_changed"),
+        (~F.col("caption").eqNullSafe(F.col("previous_caption"))).alias("caption_changed"))
+    return changed.where(F.col("link_changed") | F.col("caption_changed"))

@@ -522,6 +522,12 @@ def table_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.status_view(replayed)
 
 
+def page_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl runs in which a table page's workbook link or caption changed, over all crawls."""
+    both = tables.crawl_responses(spark, data_dir).unionByName(tables.read_table(spark, data_dir, "page_recrawls"))
+    return pg.page_link_changes(both)
+
+
 # Streams -----------------------------------------------------------------
 # Each reads a log table as a stream, a few files per batch, and returns what the
 # stream has made of all rows that are there.

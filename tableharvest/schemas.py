@@ -109,6 +109,7 @@ WORKBOOK_METADATA = T.StructType([
 
 TABLES = {
     "crawl_responses": CRAWL_RESPONSES,
+    "page_recrawls": CRAWL_RESPONSES,
     "workbook_responses": WORKBOOK_RESPONSES,
     "run_logs": RUN_LOGS,
     "stored_files": STORED_FILES,
