@@ -31,8 +31,11 @@ from tableharvest.session import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 BROADCAST_ROWS = 2_000_000
+#: Parts per shingle that two linked texts at the start of a level may differ in: enough
+#: that most texts have more full parts than that, and so few that the parts are full.
+PARTS = 2.8
 
 
 def least_shared(n: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -59,9 +62,9 @@ class Parts:
         p = self.percent
         while self.begins[-1] <= n:
             begin = self.begins[-1]
-            end = max(begin + 1, -(-begin * 100 // min(p, 80)))
+            end = max(2 * begin, -(-begin * 100 // p))
             differ = (100 - p) * 2 * (end - 1) // (100 + p)
-            self.parts.append(max(differ + 1, 2 + 2 * begin * (100 - p) // p))
+            self.parts.append(max(differ + 1, 2 + int(PARTS * begin * (100 - p) / p)))
             self.begins.append(end)
 
     def keys(self, own: np.ndarray) -> np.ndarray:
@@ -180,9 +183,9 @@ def _blocks(edges: DataFrame, sizes: DataFrame) -> DataFrame:
         "doc_id", "block", "shard", F.least("shard", "other").alias("one"), F.greatest("shard", "other").alias("two"))
 
 
-def sent(rows: DataFrame) -> DataFrame:
-    """Narrow rows, marked for a broadcast if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def sent(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows, marked for a broadcast if there are at most ``most``."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
