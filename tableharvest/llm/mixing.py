@@ -6,12 +6,17 @@ slot floor(j/w) and due by slot ceil((j+1)/w).  In each slot the released block
 with the earliest deadline goes next.  At any slot every source then has its
 share of the blocks so far, give or take less than one block.
 
-Shares are taken in whole slots of a frame of FRAME slots, so the order repeats
-frame by frame: one frame is scheduled, and a block's slot follows from its number.
+Shares are taken in whole slots of a frame, so the order repeats frame by frame:
+one frame is scheduled, and a block's slot follows from its number.  The frame has
+FRAME slots, or more where many sources or small shares need them.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,10 +24,25 @@ from pyspark.sql.window import Window
 BLOCK_DOCS = 100
 FRAME = 1000
 PART_DOCS = 50_000
-MOST_SOURCES = 500
+SOURCE_SLOTS = 100
+LEAST_SLOTS = 10
 BROADCAST_PARTS = 2000
 
 
+def frame_size(weights: DataFrame, blocks: int) -> int:
+    """Slots of a frame in which the smallest share has LEAST_SLOTS slots.
+
+    No more than there are ``blocks`` to place, but SOURCE_SLOTS for each source, so
+    that the one slot which every source gets at least takes little from the others.
+    """
+    weight = F.col("weight").cast("double")
+    sane = F.when((weight > 0) & (weight < float("inf")), weight).otherwise(0.0)
+    n, total, least = weights.select(sane.alias("w")).agg(F.count("*"), F.sum("w"), F.min("w")).first()
+    most = max(blocks, SOURCE_SLOTS * n)
+    wanted = min(most, LEAST_SLOTS * total / least) if least else most if total else SOURCE_SLOTS * n
+    return max(1, math.ceil(wanted / FRAME)) * FRAME
+
+
 def quotas(weights: DataFrame, frame: int = FRAME) -> DataFrame:
     """Whole slots per frame (``quota``) for each ``source`` of ``weights``, by largest remainder.
 
@@ -44,25 +64,21 @@ def quotas(weights: DataFrame, frame: int = FRAME) -> DataFrame:
     return whole.select("source", (F.col("quota") + F.when(place <= left, 1).otherwise(0)).cast("int").alias("quota"))
 
 
-def frame_order(quota: DataFrame, frame: int = FRAME) -> DataFrame:
-    """The slots of each source within a frame: ``source``, ``quota``, ``turn`` (from 0) and ``slot``.
-
-    The sources are few and the frame is fixed, so one expression schedules them all.
-    """
-    together = quota.groupBy().agg(F.array_sort(F.collect_list(F.struct("source", "quota"))).alias("all"))
-    slots = together.select("all", F.posexplode(F.expr(f"""
-        aggregate(
-          sequence(0, {frame - 1}),
-          struct(cast(array() as array<int>) as slots, transform(all, x -> 0) as done),
-          (acc, slot) -> transform(
-            array(array_min(filter(
-              transform(all, (x, i) -> struct(ceil((acc.done[i] + 1) * {frame} / x.quota) as due, i as source)),
-              x -> acc.done[x.source] * {frame} < (slot + 1) * all[x.source].quota))),
-            next -> struct(concat(acc.slots, array(next.source)) as slots,
-                           transform(acc.done, (n, i) -> if(i = next.source, n + 1, n)) as done))[0],
-          acc -> acc.slots)""")).alias("slot", "at"))
-    turn = F.row_number().over(Window.partitionBy("at").orderBy("slot")) - 1
-    return slots.select(F.col("all")[F.col("at")].alias("x"), turn.alias("turn"), "slot").select("x.*", "turn", "slot")
+def frame_order(quota: list[int]) -> list[tuple[int, int, int]]:
+    """The slots of a frame for sources with so many slots each: place in ``quota``, turn (from 0) and slot."""
+    frame, order = sum(quota), []
+    due = [(-(-frame // q), source, 0) for source, q in enumerate(quota)]
+    heapify(due)
+    released = defaultdict(list)
+    for slot in range(frame):
+        for block in released.pop(slot, ()):
+            heappush(due, block)
+        _, source, turn = heappop(due)
+        order.append((source, turn, slot))
+        turn, q = turn + 1, quota[source]
+        if turn < q:
+            released[max(slot + 1, turn * frame // q)].append((-(-(turn + 1) * frame // q), source, turn))
+    return order
 
 
 def numbered(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -98,27 +114,28 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_docs: int = BLO
     ``docs`` needs ``doc_id`` and ``source``; other columns pass through, except those
     named like the new ones.  A source without a weight gets one slot in a frame.
     A null source is one of its own.  Rows with equal or null ids each have a place.
-    ValueError: more than MOST_SOURCES sources.
     """
     sizes = docs.groupBy("source").agg(F.count("*").alias("docs"))
-    if (n := sizes.count()) > MOST_SOURCES:
-        raise ValueError(f"{n} sources; at most {MOST_SOURCES} can be mixed")
     if weights is None:
         asked = sizes.select("source", F.sqrt("docs").alias("weight"))
     else:
         given = weights.groupBy(F.col("source").alias("of")).agg(F.sum("weight").alias("weight"))
         asked = sizes.join(given, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "weight")
-    quota = quotas(asked)
-    slots = frame_order(quota).select(F.col("source").alias("of"), "turn", F.col("slot").alias("in_frame"))
-    quota = quota.select(F.col("source").alias("named"), "quota")
+    blocks = sizes.agg(F.sum(F.ceil(F.col("docs") / block_docs))).first()[0] or 0
+    frame = frame_size(asked, blocks)
+    shares = [tuple(r) for r in quotas(asked, frame).orderBy("source").collect()]
+    kind, spark = docs.schema["source"].dataType.simpleString(), docs.sparkSession
+    quota = spark.createDataFrame([(s, i, q) for i, (s, q) in enumerate(shares)], f"named {kind}, place int, quota int")
+    order = frame_order([q for _, q in shares]) if shares else []
+    slots = spark.createDataFrame(order, "of int, turn int, in_frame int")
     end = sizes.join(quota, F.col("source").eqNullSafe(F.col("named"))).agg(
-        F.min(F.floor(F.floor(F.col("docs") / block_docs) * FRAME / F.col("quota")))).first()[0] or 0
+        F.min(F.floor(F.floor(F.col("docs") / block_docs) * frame / F.col("quota")))).first()[0] or 0
 
     blocks = numbered(docs).withColumn("block", F.floor(F.col("number") / block_docs))
     blocks = blocks.join(F.broadcast(quota), F.col("source").eqNullSafe(F.col("named")))
-    placed = blocks.join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("of"))
+    placed = blocks.join(F.broadcast(slots), (F.col("place") == F.col("of"))
                          & (F.pmod("block", F.col("quota").cast("long")) == F.col("turn")))
-    slot = F.floor(F.col("block") / F.col("quota")) * FRAME + F.col("in_frame")
+    slot = F.floor(F.col("block") / F.col("quota")) * frame + F.col("in_frame")
     placed = placed.withColumn("slot", slot)
     new = {"block": F.col("block"), "slot": F.col("slot"),
            "position": F.col("slot") * block_docs + F.pmod("number", F.lit(block_docs)), "in_target": F.col("slot") < end}
