@@ -1,8 +1,9 @@
-"""How well a corpus predicts each of its texts: stupid-backoff scores over word pairs.
+"""How well a corpus predicts each of its texts: stupid-backoff scores over runs of up to ORDER words.
 
-The probability of a word after another is the pair's count over that of the
-first word, if the corpus has the pair at least MIN_COUNT times, and else BACKOFF
-times the word's own share of all words.  A text's score is the sum of the logarithms.
+The probability of a word after others is the count of the whole run over that of
+the run without the word, if the corpus has the whole run at least MIN_COUNT times,
+and else BACKOFF times the probability after one word less.  Without any word before
+it, it is the word's share of all words.  A text's score is the sum of the logarithms.
 
 Texts are taken in batches.  Each batch lists its distinct n-grams in hash order
 and cuts the list into parts.  The count table is partitioned in the same way: one
@@ -19,18 +20,18 @@ from pyspark.sql import functions as F
 
 from tableharvest.llm.words import Words, shingles_at, words_of
 
+ORDER = 5
 MIN_COUNT = 2
 BACKOFF = 0.4
 BATCH_BYTES = 16_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The word pairs within texts, and the position of each one's second word."""
-    inner = np.ones(len(words.hashes), bool)
-    inner[words.bounds[:-1][words.bounds[:-1] < len(inner)]] = False
-    at = np.flatnonzero(inner)
-    return shingles_at(words.hashes, 2)[at - 1], at
+def _runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``size`` words within texts, and the position of each one's last word."""
+    begins = np.repeat(words.bounds[:-1], np.diff(words.bounds))
+    at = np.flatnonzero(np.arange(len(begins)) - begins >= size - 1)
+    return shingles_at(words.hashes, size)[at - size + 1], at
 
 
 def _texts(table: pa.Table) -> pa.Array:
@@ -38,12 +39,12 @@ def _texts(table: pa.Table) -> pa.Array:
 
 
 def batch_grams(table: pa.Table, parts: int) -> pa.Table:
-    """The distinct words and word pairs of a batch with their counts, in ``parts`` ranges of the hash."""
+    """The distinct runs of up to ORDER words of a batch with their counts, in ``parts`` ranges of the hash."""
     words = words_of(_texts(table))
     cuts = np.array([-(-k * 2**64 // parts) for k in range(1, parts)], np.uint64)
     rows = []
-    for size, grams in ((1, words.hashes), (2, _pairs(words)[0])):
-        grams, counts = np.unique(grams, return_counts=True)
+    for size in range(1, ORDER + 1):
+        grams, counts = np.unique(_runs(words, size)[0], return_counts=True)
         ends = [0, *np.searchsorted(grams, cuts).tolist(), len(grams)]
         rows += [(part, size, grams[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
                  for part, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
@@ -57,7 +58,7 @@ def part_totals(table: pa.Table) -> pa.Table:
     """For each batch's list of n-grams, how often the whole corpus has each."""
     totals: list[bytes] = [b""] * table.num_rows
     sizes = table["size"].to_numpy()
-    for size in (1, 2):
+    for size in range(1, ORDER + 1):
         rows = np.flatnonzero(sizes == size)
         grams = [np.frombuffer(table["grams"][i].as_py(), np.uint64) for i in rows.tolist()]
         counts = [np.frombuffer(table["counts"][i].as_py(), np.uint32) for i in rows.tolist()]
@@ -81,12 +82,16 @@ def batch_scores(texts: pa.Table, totals: pa.Table, corpus_words: int) -> pa.Tab
 
     score = np.zeros(len(words.hashes) + 1)
     if len(words.hashes):
-        single = counts(1, words.hashes)
-        score[:-1] = np.log10(single / corpus_words)
-        pairs, at = _pairs(words)
-        if len(pairs):
-            both = counts(2, pairs)
-            score[at] = np.where(both >= MIN_COUNT, np.log10(both / single[at - 1]), np.log10(BACKOFF) + score[at])
+        shorter = counts(1, words.hashes)
+        score[:-1] = np.log10(shorter / corpus_words)
+        for size in range(2, ORDER + 1):
+            runs, at = _runs(words, size)
+            if not len(runs):
+                break
+            whole = counts(size, runs)
+            score[at] = np.where(whole >= MIN_COUNT, np.log10(whole / shorter[at - 1]), np.log10(BACKOFF) + score[at])
+            shorter = np.zeros(len(words.hashes), np.int64)
+            shorter[at] = whole
     n = np.diff(words.bounds)
     text = np.repeat(np.arange(len(n)), n)
     total = np.bincount(text, score[:-1], minlength=len(n))

@@ -82,7 +82,7 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the word pairs of all documents predict each document."""
+    """How well the runs of up to five words of all documents predict each document."""
     return ngrams.backoff_scores(_table(spark, data_dir, "documents"))
 
 
