@@ -22,6 +22,7 @@ KINDS = ("assign", "access", "hex", "random")
 SAMPLE_TEXTS = 4000
 SAMPLE_STRINGS = 20_000
 MARGIN_BITS = 20.0
+RUN_CHARS = 20
 SPANS = "array<struct<kind:string, start:int, end:int>>"
 
 _NAMES = re.compile(r"passw|secret|token|api")
@@ -29,7 +30,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_RUN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{RUN_CHARS},}}")
 _WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}")
 
 
@@ -97,15 +98,18 @@ def _codes(value: str) -> np.ndarray:
 
 
 def all_spans(text: str, ratio: np.ndarray, margin: float = MARGIN_BITS) -> list[tuple[int, int, int]]:
-    """The fixed patterns' spans and the random-looking runs that none of them touches."""
+    """The fixed patterns' spans and the random-looking runs, or parts of runs, outside them."""
     base = base_spans(text)
     found = list(base)
     for m in _RUN.finditer(text):
-        if any(start < m.end() and end > m.start() for start, _, end in base):
-            continue
-        codes = _codes(m[0])
-        if ratio[codes[:-1], codes[1:]].sum() >= margin:
-            found.append((m.start(), 3, m.end()))
+        at = m.start()
+        inside = [(start, end) for start, _, end in base if start < m.end() and end > m.start()]
+        for start, end in [*inside, (m.end(), m.end())]:
+            if start - at >= RUN_CHARS:
+                codes = _codes(text[at:start])
+                if ratio[codes[:-1], codes[1:]].sum() >= margin:
+                    found.append((at, 3, start))
+            at = max(at, end)
     return sorted(found)
 
 
