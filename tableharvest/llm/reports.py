@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableharvest.llm import contamination, jaccard, language, mixing, ngrams, passages, quality, secrets, tokens, vectors
+from tableharvest.llm import (
+    contamination, jaccard, language, mixing, neighbours, ngrams, passages, quality, secrets, tokens, vectors)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,9 @@ def predictability(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of at least fifty words that a document shares with an earlier one."""
     return passages.shared_passages(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    every = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(every, every.where("vec_id % 20 = 0"))
