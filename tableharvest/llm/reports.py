@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableharvest.llm import (
-    contamination, jaccard, language, mixing, neighbours, ngrams, passages, quality, secrets, tokens, vectors)
+    contamination, jaccard, language, mixing, neighbours, ngrams, passages, prefixes, quality, secrets, tokens, vectors)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     every = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(every, every.where("vec_id % 20 = 0"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The tree of common beginnings, with a digest of the conversations that end at each node."""
+    ended = prefixes.members(turns, conversations)
+    digests = prefixes.id_digests(ended)
+    return prefixes.prefix_tree(ended).join(digests, "node_id", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
