@@ -60,6 +60,48 @@ def path_exists(uri: str) -> bool:
     return filesystem.get_file_info(base).type != pafs.FileType.NotFound
 
 
+def read_small(uri: str) -> str:
+    """The text of a small file, such as a commit record."""
+    return read_bytes(uri).decode()
+
+
+def read_bytes(uri: str) -> bytes:
+    filesystem, path = filesystem_of(uri)
+    with filesystem.open_input_stream(path) as stream:
+        return stream.read()
+
+
+def create_once(spark: SparkSession, uri: str, content: str) -> bool:
+    """Create a file with ``content`` unless one is there; of several writers exactly one gets True.
+
+    The content is written under another name first, so a reader never sees a part of it.
+    """
+    tmp = f"{uri}.{uuid.uuid4().hex}"
+    local = _local_path(uri)
+    if local is not None:
+        tmp = _local_path(tmp)
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(tmp, "w", encoding="utf-8") as out:
+            out.write(content)
+        try:
+            os.link(tmp, local)  # fails when the name is taken, unlike a rename
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(tmp)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(tmp), hadoop.Path(uri)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = store.create(source)
+    out.write(bytearray(content.encode()))
+    out.close()
+    if store.rename(source, target):  # a distributed store refuses to rename onto a file
+        return True
+    store.delete(source, False)
+    return False
+
+
 def content_version(uri: str) -> str:
     """A digest of the file or folder at ``uri``: names, sizes and modification times of its files.
 
@@ -101,7 +143,8 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _write_one(root: str, path: str, data: bytes, overwrite: bool) -> bool:
+def write_file(root: str, path: str, data: bytes, overwrite: bool = False) -> bool:
+    """Write one file under ``root`` in a single step; False when it was there and is kept."""
     local = _local_path(root)
     if local is not None:
         final = os.path.join(local, path)
@@ -141,7 +184,7 @@ def export_files(files: DataFrame, root: str, overwrite: bool = False) -> DataFr
                 data = bytes(data)
                 sizes.append(len(data))
                 digests.append(hashlib.md5(data).hexdigest())
-                written.append(_write_one(root, path, data, overwrite))
+                written.append(write_file(root, path, data, overwrite))
             yield pd.DataFrame({"file_path": pdf["file_path"], "size": sizes, "md5": digests,
                                 "written": written})
 
