@@ -13,6 +13,8 @@ None of them funnels all rows through one task:
   levels (inside blocks of the order key, then across block edges), so no
   ordered pass holds a whole group; ``consecutive_pair_counts`` counts such
   pairs that pass given tests.
+- ``running_total`` sums what comes before each row of its group, also in two
+  levels: inside the partitions of a range sort, then across them.
 """
 
 from __future__ import annotations
@@ -140,3 +142,24 @@ def consecutive_pair_counts(df: DataFrame, group: list[str], seq: str, fields: l
         F.count_if(has_prev & test(F.col("_prev"), current)).cast("bigint").alias(name)
         for name, test in tests.items()
     ], *extra)
+
+
+def running_total(df: DataFrame, group: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same ``group`` under ``order``.
+
+    The first row of a group gets 0.  ``order`` must be a total order within each group.
+    Rows are sorted by range, so a group with a third of all rows lies in many
+    partitions; each sums its own part and adds the totals of the parts before it.
+    """
+    placed = materialize(df.orderBy(group, *order).withColumn("_part", F.spark_partition_id()))
+    before = (Window.unboundedPreceding, -1)
+    totals = placed.groupBy(group, "_part").agg(F.sum(value).alias("_sum"))
+    offsets = totals.select(
+        F.col(group).alias("_group"), F.col("_part").alias("_at"),
+        F.sum("_sum").over(Window.partitionBy(group).orderBy("_part").rowsBetween(*before)).alias("_offset"),
+    )
+    inside = F.sum(value).over(Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(*before))
+    joined = placed.withColumn("_inside", inside).join(
+        offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_at")))
+    return joined.withColumn(name, F.coalesce("_inside", F.lit(0)) + F.coalesce("_offset", F.lit(0))).drop(
+        "_part", "_group", "_at", "_inside", "_offset", "_sum")

@@ -37,6 +37,29 @@ WORKBOOK_RESPONSES = _schema(
     "recorded_at timestamp, elapsed_s double"
 )
 
+# What a fetch of a URL queue stores, one row per attempt.
+FETCH_LOG = _schema(
+    "kind string, url string, attempt int, host string, status_code int, body binary, error string, "
+    "elapsed_s double, fetched_at timestamp"
+)
+
+# A published figure: one cell of a table on a crawled page.
+FIGURES = _schema(
+    "url string, year string, table_number string, table_pos int, row_pos int, col_pos int, "
+    "cell_text string, value double"
+)
+
+# A workbook that a refresh stored, with its registry entry.
+ARCHIVE = _schema(
+    "file_path string, content binary, file_size bigint, modification_date timestamp, md5 string, "
+    "response_id bigint, action string, old_md5 string, entry_seq bigint"
+)
+
+FETCH_QUEUE = _schema("queue_id bigint, url string, kind string")
+TRANSPORT_REPLIES = _schema(
+    "url string, attempt int, status_code int, body binary, error string, elapsed_s double"
+)
+
 # A download log as written by a run; older logs lack the metadata columns.
 LOG_BASE_COLUMNS = (
     "year string, table_number string, excel_url string, file_path string, table_title string, "
@@ -107,7 +130,16 @@ WORKBOOK_METADATA = T.StructType([
     T.StructField("number_of_sheets", T.IntegerType()),
 ])
 
+WORKBOOK_HEADERS = T.StructType([
+    *_schema("header_id bigint, response_id bigint, url string, status_code int, seen_at timestamp"),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]))),
+])
+
 TABLES = {
+    "workbook_headers": WORKBOOK_HEADERS,
     "crawl_responses": CRAWL_RESPONSES,
     "page_recrawls": CRAWL_RESPONSES,
     "workbook_responses": WORKBOOK_RESPONSES,
@@ -115,4 +147,6 @@ TABLES = {
     "stored_files": STORED_FILES,
     "hash_registry": HASH_REGISTRY,
     "repo_texts": REPO_TEXTS,
+    "fetch_queue": FETCH_QUEUE,
+    "transport_replies": TRANSPORT_REPLIES,
 }

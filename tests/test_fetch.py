@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
+import urllib.parse
+import uuid
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tableharvest import schemas
 from tableharvest.operators import payloads as pay
+from tableharvest.plans import fetch as job
+from tableharvest.plans import reports
 from tableharvest.sources import fetch
 
 ZIP_BOOK = b"PK\x03\x04" + b"\x00" * 6000
@@ -117,3 +124,95 @@ def test_fetch_to_log_writes_once(spark, tmp_path):
     assert [r["response_id"] for r in first.collect()] == ids
     fetch.fetch_to_log(spark, fetched, log)
     assert spark.read.parquet(log).select("fetch").distinct().count() == 2
+
+
+START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+COLUMNS = ["kind", "url", "attempt", "host", "status_code", "body", "error", "elapsed_s", "fetched_at"]
+
+
+def _attempts(rows) -> dict:
+    """What each fetch got, by kind and url, without the times."""
+    out: dict = {}
+    for r in sorted(rows, key=lambda r: r["attempt"]):
+        out.setdefault((r["kind"], r["url"]), []).append((r["attempt"], r["host"], r["status_code"], r["body"], r["error"], r["elapsed_s"]))
+    return out
+
+
+def _check_pace(rows) -> None:
+    """On each host a request starts 3 s after the one before and not before its end; attempts keep their order."""
+    hosts: dict = {}
+    for r in rows:
+        hosts.setdefault(r["host"], []).append(r)
+    for host in hosts.values():
+        host.sort(key=lambda r: r["fetched_at"])
+        for a, b in zip(host, host[1:]):
+            assert (b["fetched_at"] - a["fetched_at"]).total_seconds() >= max(3, a["elapsed_s"])
+    by_url: dict = {}
+    for r in sorted(rows, key=lambda r: r["fetched_at"]):
+        by_url.setdefault((r["kind"], r["url"]), []).append(r["attempt"])
+    assert all(a == list(range(1, len(a) + 1)) for a in by_url.values())
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_recorded_fetch_equals_plain_python(spark, data_root, name):
+    queue, replies = (pq.read_table(f"{data_root}/{name}/{t}.parquet").to_pylist() for t in ("fetch_queue", "transport_replies"))
+    answer = {(r["url"], r["attempt"]): r for r in replies}
+    expected: dict = {}
+    for kind, url in {("workbook" if r["kind"] == "workbook" else "page", r["url"]) for r in queue if r["url"]}:
+        host = urllib.parse.urlsplit(url).hostname
+        for attempt in range(1, 6):
+            r = answer.get((url, attempt), {"status_code": None, "body": None, "error": "No recorded reply", "elapsed_s": 0.0})
+            expected.setdefault((kind, url), []).append((attempt, host, r["status_code"], r["body"], r["error"], r["elapsed_s"]))
+            policy = fetch.WORKBOOK_POLICY if kind == "workbook" else fetch.PAGE_POLICY
+            if fetch._accepted(policy, url, r["status_code"], r["body"]) or (kind == "workbook" and r["status_code"] == 404):
+                break
+    found = reports.fetch_urls(spark, f"{data_root}/{name}")
+    rows = found.collect()
+    assert found.columns == COLUMNS and len(rows) == sum(len(a) for a in expected.values())
+    assert _attempts(rows) == expected
+    assert min(r["fetched_at"] for r in rows) == START.replace(tzinfo=None)
+    _check_pace(rows)
+
+
+def test_hot_host_and_resumed_queue(spark, tmp_path):
+    """One host has most URLs; a second run fetches only what is new and goes on after the first."""
+    urls = [f"http://Hot.example:80/{i}" for i in range(300)] + [f"http://h{i}/x" for i in range(20)] + ["no host"]
+    queue = spark.createDataFrame([(u, "page") for u in urls] + [(None, "page"), ("", None)], "url string, kind string")
+    replies = spark.createDataFrame([(u, a, 200 if a == 2 else 500, b"x", None, float(i % 9)) for i, u in enumerate(urls[:-1]) for a in (1, 2, 3)],
+                                    schemas.TRANSPORT_REPLIES)
+    log = job.fetch_log(spark, str(tmp_path / "log"))
+    first = job.fetch_queue(queue.where("url like '%1%'"), job.recorded_network(replies, START), log).count()
+    assert first > 0
+    again = job.fetch_log(spark.newSession(), str(tmp_path / "log"))
+    later = START + dt.timedelta(days=1)
+    rows = job.fetch_queue(queue, job.recorded_network(replies, later), again).collect()
+    assert len(rows) == 2 * 320 + 5 and len({(r["url"], r["attempt"]) for r in rows}) == len(rows)
+    assert sum(r["fetched_at"] < later.replace(tzinfo=None) for r in rows) == first
+    _check_pace(rows)
+
+
+def test_live_fetch_requests_no_finished_url_again(spark, tmp_path):
+    """The first run stops at a URL that breaks its task; the next one requests only that and later ones."""
+    asked = tmp_path / "asked"
+    asked.mkdir()
+    broken = tmp_path / "broken"
+    broken.touch()
+
+    def transport(url, timeout, user_agent):
+        (asked / f"{url.rsplit('/', 1)[-1]}-{uuid.uuid4().hex}").touch()
+        if url.endswith("c") and broken.exists():
+            raise SystemExit("the worker is lost")
+        return 200, b"<html>ok</html>", "text/html"
+
+    queue = spark.createDataFrame([(f"http://one/{c}", "page") for c in "abcd"], "url string, kind string")
+    log = job.fetch_log(spark, str(tmp_path / "log"))
+    network = job.live_network(str(tmp_path / "journal"), transport, _no_sleep)
+    with pytest.raises(Exception):
+        job.fetch_queue(queue, network, log)
+    assert log.version() == 0
+    broken.unlink()
+    rows = job.fetch_queue(queue, network, log).collect()
+    assert sorted((r["url"][-1], r["attempt"], r["host"], bytes(r["body"])) for r in rows) == [(c, 1, "one", b"<html>ok</html>") for c in "abcd"]
+    job.fetch_queue(queue, network, log)
+    names = [p.name[0] for p in asked.iterdir()]
+    assert [names.count(c) for c in "abd"] == [1, 1, 1]
