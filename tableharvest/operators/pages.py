@@ -139,6 +139,15 @@ def page_info(parsed: DataFrame) -> DataFrame:
     )
 
 
+def best_page_per_run(crawl: DataFrame) -> DataFrame:
+    """The page that each run retrieved for each table page: ``url, run_id, body``, menus left out.
+
+    It is the run's first usable attempt.  Runs without one are not there.
+    """
+    pages = usable_page_attempts(crawl).where(~F.contains(F.col("url"), F.lit("menu_tables.asp")))
+    return pages.groupBy("url", "run_id").agg(F.min_by("body", F.struct("attempt", "response_id")).alias("body"))
+
+
 def page_link_changes(crawl: DataFrame) -> DataFrame:
     """The crawl runs in which a table page's first workbook link or its caption changed.
 
@@ -147,9 +156,7 @@ def page_link_changes(crawl: DataFrame) -> DataFrame:
     without a usable response are passed over.  A page has one row per run, so
     the ordered group stays small however often a run retried.
     """
-    pages = usable_page_attempts(crawl).where(~F.contains(F.col("url"), F.lit("menu_tables.asp")))
-    best = pages.groupBy("url", "run_id").agg(F.min_by("body", F.struct("attempt", "response_id")).alias("body"))
-    parsed = best.select("url", "run_id", _parse_udf(F.decode(F.col("body"), PAGE_ENCODING)).alias("p"))
+    parsed = best_page_per_run(crawl).select("url", "run_id", _parse_udf(F.decode(F.col("body"), PAGE_ENCODING)).alias("p"))
     first = first_workbook_anchor(parsed)
     seen = parsed.select(
         "url", "run_id", F.when(first.isNotNull(), urls.absolute_url(first["href"], F.col("url"))).alias("workbook_url"),

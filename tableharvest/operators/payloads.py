@@ -133,8 +133,8 @@ def outcome_aggregates(max_retries: int = DEFAULT_MAX_RETRIES) -> list:
     ]
 
 
-def finish_outcomes(grouped: DataFrame) -> DataFrame:
-    """Outcome columns from the ``outcome_aggregates`` of each request."""
+def finish_outcomes(grouped: DataFrame, *keep: str) -> DataFrame:
+    """Outcome columns from the ``outcome_aggregates`` of each request, and those of its columns named in ``keep``."""
     decided = F.col("d").isNotNull()
     outcome = F.when(F.col("d.kind") == "success", F.lit("success")).when(
         F.col("d.kind") == "not_found", F.lit("not_found")
@@ -153,6 +153,7 @@ def finish_outcomes(grouped: DataFrame) -> DataFrame:
         F.when(is_success, F.col("d.size")).alias("size"),
         F.when(is_success, F.col("d.md5")).alias("md5"),
         "first_fetched_at",
+        *keep,
     )
 
 
@@ -165,8 +166,20 @@ def outcomes_from_attempts(a: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES)
     Requests hold a handful of attempts, so no group is large even when one
     URL is requested constantly.
     """
-    unique = a.repartition("request_id").dropDuplicates(["request_id", "response_id"])
-    return finish_outcomes(unique.groupBy("request_id").agg(*outcome_aggregates(max_retries)))
+    return finish_outcomes(_unique_attempts(a).groupBy("request_id").agg(*outcome_aggregates(max_retries)))
+
+
+def _unique_attempts(a: DataFrame) -> DataFrame:
+    return a.repartition("request_id").dropDuplicates(["request_id", "response_id"])
+
+
+def successes(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES, min_size: int = pl.DEFAULT_MIN_SIZE) -> DataFrame:
+    """The successful rows of ``fetch_outcomes`` with ``fetched_at``, the time of the attempt that succeeded."""
+    attempts = _unique_attempts(classified_attempts(responses, min_size))
+    when = F.min(F.when((F.col("kind") == "success") & F.col("attempt").between(1, max_retries),
+                        F.struct("attempt", "response_id", "fetched_at")))["fetched_at"]
+    grouped = attempts.groupBy("request_id").agg(*outcome_aggregates(max_retries), when.alias("fetched_at"))
+    return finish_outcomes(grouped, "fetched_at").where(F.col("outcome") == "success")
 
 
 def content_hashes(files: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ time ``RUN_TS``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableharvest import schemas
 from tableharvest.functions import urls
+from tableharvest.operators import audit, figures, freshness
 from tableharvest.operators import catalog as cat
 from tableharvest.operators import corpus
 from tableharvest.operators import fetch_stats as fs
@@ -28,11 +30,14 @@ from tableharvest.operators import pages as pg
 from tableharvest.operators import payloads as pay
 from tableharvest.operators import registry as reg
 from tableharvest.plans import discover as disc
+from tableharvest.plans import fetch as fetch_job
 from tableharvest.plans import ingest as ingest_job
-from tableharvest.session import fresh_path, materialize
+from tableharvest.plans import refresh as refresh_job
+from tableharvest.session import fresh_path, materialize, work_path
 from tableharvest.sources import download_log, tables, writers
 from tableharvest.sources import files as file_io
 from tableharvest.sources import registry_store as reg_io
+from tableharvest.sources.versions import VersionedTable
 from tableharvest.streaming import jobs
 
 BASE_URL = urls.DEFAULT_BASE_URL
@@ -44,6 +49,10 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return disc.parsed_crawl(spark, data_dir)
 
 
+def _all_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.crawl_responses(spark, data_dir).unionByName(tables.read_table(spark, data_dir, "page_recrawls"))
+
+
 def _catalog(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     parsed = parsed if parsed is not None else _parsed(spark, data_dir)
     return materialize(disc.catalog_from_pages(parsed, BASE_URL))
@@ -56,6 +65,13 @@ def _links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
     return parsed, catalog, links
 
 
+def _replace(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, schema, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``rows`` as the table ``name`` of this data folder in place of earlier output, and read them back."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    table = VersionedTable(spark, work_path(spark, f"tables/{folder}/{name}"), schema, partition_by)
+    return table.read(table.replace(rows))
+
+
 # Pages -------------------------------------------------------------------
 
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +95,17 @@ def first_workbook_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.first_workbook_link(_parsed(spark, data_dir))
 
 
+def extract_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the published tables, stored by year in place of earlier output."""
+    cells = figures.extract_figures(disc.stored_pages(spark, data_dir))
+    return _replace(spark, data_dir, "figures", cells, schemas.FIGURES, ("year",))
+
+
+def figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that changed between two successive crawls of their page, over all crawls."""
+    return figures.figure_revisions(_all_crawls(spark, data_dir))
+
+
 # Catalog -----------------------------------------------------------------
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +118,9 @@ def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return disc.discover_catalog_from_parsed(
-        spark, _parsed(spark, data_dir), fresh_path(spark, "catalog"), BASE_URL
-    )
+    """The title-enriched catalog, stored by year in place of the one before."""
+    catalog = disc.catalog_from_pages(_parsed(spark, data_dir), BASE_URL)
+    return _replace(spark, data_dir, "catalog", catalog, schemas.CATALOG, ("year",))
 
 
 def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +165,8 @@ def url_from_page_url(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed(spark, data_dir)
     catalog = _catalog(spark, data_dir, parsed)
-    return disc.resolve_workbook_links(
-        spark, catalog, parsed, fresh_path(spark, "links"), BASE_URL
-    )
+    links = disc.resolve_workbook_links(spark, catalog, parsed, base_url=BASE_URL)
+    return _replace(spark, data_dir, "links", links, schemas.LINKS)
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +227,16 @@ def recrawl_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_urls(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Every attempt of fetching the queued URLs, answered by the recorded replies.
+
+    With ``log_dir`` the response log is kept there, and a later call fetches only what it lacks.
+    """
+    network = fetch_job.recorded_network(tables.read_table(spark, data_dir, "transport_replies"), RUN_TS)
+    log = fetch_job.fetch_log(spark, log_dir or fresh_path(spark, "fetch_log"))
+    return fetch_job.fetch_queue(tables.read_table(spark, data_dir, "fetch_queue"), network, log)
+
+
 # Workbook responses ------------------------------------------------------
 
 def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,6 +333,12 @@ def validate_response_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def server_changed_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloaded workbooks against the headers that the server has sent since."""
+    return freshness.server_changed_workbooks(
+        pay.successes(tables.workbook_responses(spark, data_dir)), tables.read_table(spark, data_dir, "workbook_headers"))
+
+
 # Stored files and the registry -------------------------------------------
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,6 +515,24 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.replay_runs(spark, data_dir, fresh_path(spark, "replay"))
 
 
+def refresh_workbooks(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Store workbooks whose published content is new or changed; one row per path with content.
+
+    With ``archive_dir`` the archive is kept there, and a later call goes on from it.
+    """
+    links = _links(spark, data_dir)[2]
+    workbooks = tables.workbook_responses(spark, data_dir)
+    return refresh_job.refresh(
+        spark, ingest_job.numbered_links(links), pay.successes(workbooks), workbooks, tables.stored_files(spark, data_dir),
+        _registry(spark, data_dir), refresh_job.archive(spark, archive_dir or fresh_path(spark, "archive")), RUN_TS)
+
+
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every known workbook stands in catalog, logs, file tree and registry."""
+    return audit.archive_audit(lnk.artifact_paths(_links(spark, data_dir)[2]), _combined(spark, data_dir),
+                               tables.stored_files(spark, data_dir), _registry(spark, data_dir))
+
+
 # Repository audits -------------------------------------------------------
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,8 +584,7 @@ def table_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl runs in which a table page's workbook link or caption changed, over all crawls."""
-    both = tables.crawl_responses(spark, data_dir).unionByName(tables.read_table(spark, data_dir, "page_recrawls"))
-    return pg.page_link_changes(both)
+    return pg.page_link_changes(_all_crawls(spark, data_dir))
 
 
 # Streams -----------------------------------------------------------------

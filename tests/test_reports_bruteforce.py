@@ -238,7 +238,7 @@ def _valid_workbook(url, content):
 def test_recrawl_candidates(spark, folder, catalog, links):
     import datetime as dt
 
-    cutoff = reports.RUN_TS - dt.timedelta(days=56)
+    cutoff = reports.RUN_TS.replace(tzinfo=None) - dt.timedelta(days=56)  # the tables hold UTC times without a zone
     page_ok, book_ok = {}, {}
     for r in _raw(folder, "crawl_responses"):
         if r["status_code"] == 200 and r["body"] and r["attempt"] <= 5:
