@@ -25,6 +25,8 @@ from tableharvest.session import materialize
 COSINE = 0.9
 BLOCK_VECTORS = 4000
 MOST_PIVOTS = 500
+#: Rounding in products of unit vectors; the distance of two pivots magnifies it, most of all where they nearly agree.
+ROUNDING = 1e-7
 
 
 def usable(vector: Column | str) -> Column:
@@ -68,7 +70,7 @@ def cells(vectors: DataFrame, cosine: float) -> DataFrame:
                 close = unit_rows(column.take(pa.array(at))) @ near.T
                 own = close.argmax(axis=1)
                 apart = np.sqrt(np.maximum(2 - 2 * near @ near.T, 0))[own]
-                visits = close.max(axis=1, keepdims=True) - close <= radius * apart
+                visits = close.max(axis=1, keepdims=True) - close <= radius * apart + ROUNDING
                 for i, o, cells_ in zip(at.tolist(), own.tolist(), visits, strict=True):
                     out[i] = [{"cell": n * MOST_PIVOTS + c, "own": c == o} for c in np.flatnonzero(cells_).tolist()]
             yield pa.array(out, pa.list_(pa.struct([("cell", pa.int64()), ("own", pa.bool_())])))
