@@ -68,9 +68,13 @@ class Parts:
             self.begins.append(end)
 
     def keys(self, own: np.ndarray) -> np.ndarray:
-        """The keys of a set of shingles, given in hash order."""
-        if not len(own):
-            return own
+        """The keys of a set of shingles, given in hash order.
+
+        A set so small that one more shingle makes it too different has only equal
+        sets as partners.  These are found by their digest, so it needs no keys.
+        """
+        if len(own) * 100 < self.percent * (len(own) + 1):
+            return own[:0]
         most = len(own) * 100 // self.percent
         self._grow(most)
         level = int(np.searchsorted(self.begins, len(own), side="right")) - 1
