@@ -87,15 +87,16 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, order: int = ORDE
     """Learn from columns ``lang`` and ``text``; rows with a null in either are left out.
 
     About ``sample_texts`` texts per language are used, chosen by a hash of the
-    text, which bounds the model that the driver builds.  A ValueError tells that
-    no labelled text is there.
+    text and, if there is one, the ``doc_id``.  That bounds the model that the driver
+    builds.  Without any labelled text no language is learnt, and every text is ``und``.
     """
-    labelled = labelled.select("lang", "text").dropna()
+    mark = F.xxhash64(*(c for c in ("doc_id", "text") if c in labelled.columns))
+    labelled = labelled.select("lang", "text", mark.alias("mark")).dropna(subset=["lang", "text"])
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], [], [], [], [])
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_texts / n))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    draw = F.pmod("mark", F.lit(1_000_003)) / 1_000_003
     table = gram_counts(labelled.where(draw < share[F.col("lang")]), order).toArrow()
     return build(table, sorted(counts), order)
 
@@ -184,8 +185,11 @@ def language(text: Column | str, model: Model) -> Column:
     """A column of ``lang_pred``, ``score`` (0 to 1) and ``bits_per_byte`` for a text column.
 
     Null texts and texts without a letter are ``und`` with score 0.  Equally short
-    codes go to the language whose name sorts first.
+    codes go to the language whose name sorts first.  A model without a language calls
+    every text ``und``, with the 8 bits per byte of a text that nothing explains.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(8.0).alias("bits_per_byte"))
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -49,8 +49,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     base = F.filter("found", lambda x: x["kind"] != "random")
-    return found.select("doc_id", number("assign"), number("access"), number("hex"), number("random"),
-                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"), number("random"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ by ``MARGIN_BITS`` is reported as ``random``.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -100,11 +101,13 @@ def _codes(value: str) -> np.ndarray:
 def all_spans(text: str, ratio: np.ndarray, margin: float = MARGIN_BITS) -> list[tuple[int, int, int]]:
     """The fixed patterns' spans and the random-looking runs, or parts of runs, outside them."""
     base = base_spans(text)
-    found = list(base)
+    found, taken = list(base), deque(sorted((start, end) for start, _, end in base))
     for m in _RUN.finditer(text):
-        at = m.start()
-        inside = [(start, end) for start, _, end in base if start < m.end() and end > m.start()]
-        for start, end in [*inside, (m.end(), m.end())]:
+        at, until = m.start(), m.end()
+        while at < until:
+            while taken and taken[0][1] <= at:
+                taken.popleft()
+            start, end = taken[0] if taken and taken[0][0] < until else (until, until)
             if start - at >= RUN_CHARS:
                 codes = _codes(text[at:start])
                 if ratio[codes[:-1], codes[1:]].sum() >= margin:
