@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableharvest.llm.components import components
-from tableharvest.llm.words import mixed, shingle_sets
+from tableharvest.llm.words import mixed, shingle_sets, slices
 from tableharvest.session import materialize
 
 SHINGLE_WORDS = 5
@@ -101,14 +101,17 @@ def shingle_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parts = Parts(percent)
         for texts in columns:
-            numbers, digests, keys = [], [], []
-            for own in shingle_sets(texts, size):
-                numbers.append(len(own))
-                digests.append(hashlib.blake2b(own, digest_size=16).digest())
-                keys.append(parts.keys(own).view(np.int64))
-            yield pa.StructArray.from_arrays(
-                [pa.array(numbers, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["n_shingles", "digest", "keys"])
+            # Handed on slice by slice, since the keys of a whole batch take more room than its texts.
+            for part in slices(texts):
+                numbers, digests, keys = [], [], []
+                for own in shingle_sets(part, size):
+                    numbers.append(len(own))
+                    digests.append(hashlib.blake2b(own, digest_size=16).digest())
+                    keys.append(parts.keys(own).view(np.int64))
+                bounds = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+                yield pa.StructArray.from_arrays(
+                    [pa.array(numbers, pa.int64()), pa.array(digests, pa.binary()), lists], ["n_shingles", "digest", "keys"])
 
     found = F.arrow_udf(describe, "struct<n_shingles:bigint, digest:binary, keys:array<bigint>>")("text")
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", found.alias("k")).select("doc_id", "k.*")
