@@ -120,11 +120,10 @@ def squish_titles(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_counts(catalog: DataFrame) -> DataFrame:
-    """Rows and distinct URLs per year, plus a total row with a null year."""
-    return catalog.rollup("year").agg(
-        F.count(F.lit(1)).alias("tables"),
-        F.count_distinct("url").alias("distinct_urls"),
-    )
+    """Rows and distinct URLs per year, plus a total row with a null year, also for an empty catalog."""
+    counts = F.count(F.lit(1)).alias("tables"), F.count_distinct("url").alias("distinct_urls")
+    total = catalog.agg(*counts).select(F.lit(None).cast("string").alias("year"), "*")
+    return catalog.groupBy("year").agg(*counts).unionByName(total)
 
 
 def duplicate_catalog_entries(catalog: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ DEFAULT_EXTENSIONS = ("R", "md", "yml")
 LINK_PATTERN = r"\[([^\]]+)\]\(([^)]+)\)"
 HEADING_PREFIX = r"^#{1,6}\s+"
 DEFINITION_PATTERN = r"^\s*([A-Za-z.][A-Za-z0-9._]*)\s*<-\s*function\s*\("
-DOC_LINE_PATTERN = r"^\s*#'"
+DOC_LINE_PATTERN = "^#'"  # an indented comment documents nothing
 NO_SUMMARY = "No description available."
 EXTERNAL_TARGET = r"^(https?:|mailto:|tel:)"
 
@@ -223,7 +223,7 @@ def function_docs(docs: DataFrame) -> DataFrame:
     key = F.when(F.col("_doc"), F.col("_run")).when(F.col("_prev.doc"), F.col("_prev.run")).otherwise(
         -F.col("line_no")
     )
-    body = F.trim(F.regexp_replace("line", r"^\s*#'", ""))
+    body = F.trim(F.regexp_replace("line", DOC_LINE_PATTERN, ""))
     relevant = marked.withColumn("_prev", prev).withColumn("_def", is_def).where(
         F.col("_doc") | F.col("_def")
     ).select(

@@ -79,17 +79,18 @@ def resolve_links(catalog: DataFrame, page_info: DataFrame,
 
 
 def link_coverage(links: DataFrame) -> DataFrame:
-    """Tables with and without a workbook URL per year, plus a total row (null year)."""
+    """Tables with and without a workbook URL per year, plus a total row (null year), also for no links."""
     has_url = ~urls.is_missing_url(F.col("excel_url"))
     src = F.col("excel_url_source")
-    agg = links.rollup("year").agg(
+    counts = [
         F.count(F.lit(1)).alias("total_tables"),
         F.count_if(F.coalesce(has_url, F.lit(False))).alias("with_excel"),
         F.count_if(src == SOURCE_PAGE).alias("by_source_page"),
         F.count_if(src == SOURCE_PAGE_URL).alias("by_source_page_url_construction"),
         F.count_if(src == SOURCE_DIRECT).alias("by_source_direct_construction"),
-    )
-    return agg.select(
+    ]
+    total = links.agg(*counts).select(F.lit(None).cast("string").alias("year"), "*")
+    return links.groupBy("year").agg(*counts).unionByName(total).select(
         "year",
         "total_tables",
         "with_excel",

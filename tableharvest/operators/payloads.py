@@ -14,6 +14,7 @@ from tableharvest import schemas
 from tableharvest.functions import payloads as pl
 from tableharvest.functions import urls
 from tableharvest.functions.workbook import workbook_metadata
+from tableharvest.operators.membership import without_copies
 
 DEFAULT_MAX_RETRIES = 5
 REASON_NOT_FOUND = "File not found (404 Not Found)"
@@ -34,8 +35,8 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
 
 
 def dedupe_full(responses: DataFrame) -> DataFrame:
-    """The response log with one full row per response id."""
-    return dedupe_by_id(responses)
+    """The response log with one full row per response id; the bodies of other rows are not shuffled."""
+    return without_copies(responses, "response_id")
 
 
 def payload_signatures(responses: DataFrame) -> DataFrame:
@@ -237,6 +238,19 @@ def inventory(files: DataFrame, min_size: int = pl.DEFAULT_MIN_SIZE) -> DataFram
     )
 
 
+def tree_inventory(scanned: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The inventory of a scanned file tree, with exact times and empty files from its manifest.
+
+    The files are described where they are read; only the descriptions meet the manifest.
+    """
+    empty = manifest.where("file_size = 0").select("file_path", F.lit(b"").alias("content"), "file_size", "modification_date")
+    described = inventory(scanned.where("file_size > 0").unionByName(empty))
+    times = manifest.select("file_path", F.col("modification_date").alias("exact"))
+    found = described.join(times, "file_path", "left")
+    exact = F.coalesce("exact", "modification_date")
+    return found.withColumns({"modification_date": exact, "creation_date": exact}).select(described.columns)
+
+
 def duplicate_payloads(files: DataFrame) -> DataFrame:
     """Digests shared by two or more stored paths."""
     hashed = files.select("file_path", pl.md5_hex(F.col("content")).alias("md5"),

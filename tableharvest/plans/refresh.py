@@ -18,6 +18,7 @@ from tableharvest import schemas
 from tableharvest.functions import payloads as pl
 from tableharvest.functions import urls
 from tableharvest.functions.ordering import row_index
+from tableharvest.operators.membership import rows_of
 from tableharvest.session import materialize
 from tableharvest.sources.versions import VersionedTable
 
@@ -93,10 +94,9 @@ def refresh(spark: SparkSession, links: DataFrame, successes: DataFrame, payload
         return decided
     # Entries go on from the last one of the registry, in the order of their paths.
     last = current_registry(registry, before).agg(F.coalesce(F.max("entry_seq"), F.lit(0))).scalar()
-    numbered = row_index(changed, [F.col("file_path")], "n").select("*", (last + F.col("n")).alias("entry_seq"))
-    bytes_of = payloads.select("response_id", "content").join(numbered.select("response_id").distinct(), "response_id", "left_semi")
-    one_each = bytes_of.dropDuplicates(["response_id"])
-    rows = numbered.join(one_each, "response_id").select(
+    numbered = materialize(row_index(changed, [F.col("file_path")], "n").select("*", (last + F.col("n")).alias("entry_seq")))
+    bytes_of = rows_of(payloads.select("response_id", "content"), "response_id", numbered).dropDuplicates(["file_path"])
+    rows = bytes_of.select(
         "file_path", "content", F.col("size").alias("file_size"), F.lit(run_ts).cast("timestamp").alias("modification_date"),
         "md5", "response_id", "action", "old_md5", "entry_seq")
     stored.append(rows, computed_from=version)

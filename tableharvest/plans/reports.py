@@ -29,6 +29,7 @@ from tableharvest.operators import logs as lg
 from tableharvest.operators import pages as pg
 from tableharvest.operators import payloads as pay
 from tableharvest.operators import registry as reg
+from tableharvest.operators.membership import rows_of
 from tableharvest.plans import discover as disc
 from tableharvest.plans import fetch as fetch_job
 from tableharvest.plans import ingest as ingest_job
@@ -326,8 +327,8 @@ def validate_response_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     workbooks = tables.workbook_responses(spark, data_dir)
     found = materialize(fs.validate_response_logs(crawl, workbooks))
     ids = found.select("source", "response_id").distinct()
-    bad_pages = crawl.join(ids.where(F.col("source") == "page").select("response_id"), "response_id")
-    bad_books = workbooks.join(ids.where(F.col("source") == "workbook").select("response_id"), "response_id")
+    bad_pages = rows_of(crawl, "response_id", ids.where(F.col("source") == "page").select("response_id"))
+    bad_books = rows_of(workbooks, "response_id", ids.where(F.col("source") == "workbook").select("response_id"))
     bad_pages.write.mode("overwrite").parquet(fresh_path(spark, "quarantine/crawl_responses"))
     bad_books.write.mode("overwrite").parquet(fresh_path(spark, "quarantine/workbook_responses"))
     return found
@@ -357,8 +358,9 @@ def sheet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.sheet_counts(tables.stored_files(spark, data_dir))
 
 
-def scan_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pay.inventory(tables.stored_files(spark, data_dir))
+def scan_stored_files(spark: SparkSession, tree: str) -> DataFrame:
+    """Every file of a stored tree (see ``files.write_tree``) with size, times, format, validity, digest and metadata."""
+    return pay.tree_inventory(file_io.scan_files(spark, f"{tree}/files"), file_io.read_manifest(spark, tree))
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,18 +477,26 @@ def path_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.path_owner_report(owned)
 
 
-def _ingest(spark: SparkSession, data_dir: str, state_root: str | None = None) -> tuple[DataFrame, str]:
+def _ingest(spark: SparkSession, data_dir: str, state_root: str | None = None, run_ts: dt.datetime = RUN_TS) -> tuple[DataFrame, str]:
     links = _links(spark, data_dir)[2]
     root = state_root or fresh_path(spark, "ingest")
     rows = ingest_job.ingest(
         spark, links, tables.workbook_responses(spark, data_dir), tables.stored_files(spark, data_dir),
-        _registry(spark, data_dir), root, RUN_TS,
+        _registry(spark, data_dir), root, run_ts,
     )
     return rows, root
 
 
-def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir)[0]
+def ingest_workbooks(spark: SparkSession, data_dir: str, state_dir: str | None = None, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """One log row per link.
+
+    With ``state_dir`` files, registry and logs are kept there, and a run at a later
+    ``run_ts`` goes on from them.
+
+    ``attempt_count`` counts the attempts made for a link's URL, also where another link
+    owns the path and the payload is not stored again.
+    """
+    return _ingest(spark, data_dir, state_dir, run_ts)[0]
 
 
 def write_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,12 +580,15 @@ def function_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.function_docs(tables.repo_texts(spark, data_dir))
 
 
-def table_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every log into a fresh status table, then replay the last log (a no-op by design)."""
+def table_status_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge every log into the status table, then replay the last log (a no-op by design).
+
+    With ``state_dir`` the table is kept there, and a later run merges into it.
+    """
     from tableharvest.plans import status
 
     combined = materialize(_combined(spark, data_dir))
-    root = fresh_path(spark, "table_status")
+    root = state_dir or fresh_path(spark, "table_status")
     status.merge_logs_in_order(spark, combined, root)
     last = combined.groupBy("log_file").agg(F.max("run_ts").alias("t")).orderBy(F.col("t").desc()).limit(1)
     replayed = status.merge_log(spark, combined.join(last.select("log_file"), "log_file"), root)

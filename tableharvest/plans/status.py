@@ -1,8 +1,7 @@
 """The persistent per-table status table, merged run by run from download logs.
 
-Each merge writes a new version folder ``v{n}`` (the table is never
-rewritten in place) and records the merged log names, so replaying a log is
-a no-op.
+Each merge is one commit of a versioned table, which later sessions continue, and
+records the merged log names, so replaying a log is a no-op.
 """
 
 from __future__ import annotations
@@ -10,32 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableharvest import schemas
 from tableharvest.operators import logs as lg
-from tableharvest.sources import files as file_io
+from tableharvest.sources.versions import VersionedTable
 
 
-def _latest_version(root: str) -> int:
-    n = 0
-    while file_io.path_exists(f"{root}/v{n + 1}"):
-        n += 1
-    return n
-
-
-def current_state(spark: SparkSession, root: str, template: DataFrame) -> DataFrame:
-    n = _latest_version(root)
-    if n == 0:
-        return spark.createDataFrame([], template.schema)
-    return spark.read.schema(template.schema).parquet(f"{root}/v{n}")
+def status_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored status table under ``root``, kept across sessions."""
+    return VersionedTable(spark, root, lg.status_batch(lg.combine_logs(spark.createDataFrame([], schemas.RUN_LOGS))).schema)
 
 
 def merge_log(spark: SparkSession, combined: DataFrame, root: str) -> DataFrame:
     """Merge one batch of combined log rows into the stored status table."""
-    batch = lg.status_batch(combined)
-    state = current_state(spark, root, batch)
-    merged = lg.merge_status(state, batch)
-    n = _latest_version(root) + 1
-    merged.write.parquet(f"{root}/v{n}")
-    return spark.read.schema(batch.schema).parquet(f"{root}/v{n}")
+    table = status_table(spark, root)
+    version = table.version()
+    return table.read(table.replace(lg.merge_status(table.read(version), lg.status_batch(combined)), version))
 
 
 def merge_logs_in_order(spark: SparkSession, combined: DataFrame, root: str, per_log: bool = False) -> DataFrame:
@@ -55,5 +43,5 @@ def merge_logs_in_order(spark: SparkSession, combined: DataFrame, root: str, per
     for run in runs:
         state = merge_log(spark, combined.where(F.col("log_file") == run["log_file"]), root)
     if state is None:
-        state = current_state(spark, root, lg.status_batch(combined))
+        state = status_table(spark, root).read()
     return lg.status_view(state)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -170,22 +171,57 @@ def write_file(root: str, path: str, data: bytes, overwrite: bool = False) -> bo
     return True
 
 
+def with_ownership(files: DataFrame, root: str, overwrite: bool = False) -> DataFrame:
+    """``files`` with ``owned``: whether an export may write the path, as no file is there yet or ``overwrite`` is set.
+
+    Store the result before the export.  A task that is repeated then knows the file of
+    its first attempt from one that was there before.
+    """
+    def absent(paths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in paths:
+            yield pd.Series([overwrite or not path_exists(f"{root.rstrip('/')}/{p}") for p in batch])
+
+    return files.withColumn("owned", F.pandas_udf(absent, "boolean")("file_path"))
+
+
 def export_files(files: DataFrame, root: str, overwrite: bool = False) -> DataFrame:
     """Write ``files(file_path, content)`` under ``root``; one result row per input row.
 
-    Lazy: the caller materialises the result once (each action would write
-    again, harmlessly, since existing files are skipped).
+    ``written`` tells whether the row's bytes are the file's.  With a stored column
+    ``owned`` (see ``with_ownership``) it is right even if a task is repeated; without one,
+    a repeated task takes its own earlier file for an older one.
+
+    Lazy: the caller materialises the result once (each action would write again,
+    harmlessly, since files of others are skipped).
     """
+    owned = F.col("owned") if "owned" in files.columns else F.lit(False)
 
     def write_batches(batches):
         for pdf in batches:
             sizes, digests, written = [], [], []
-            for path, data in zip(pdf["file_path"], pdf["content"]):
+            for path, data, own in zip(pdf["file_path"], pdf["content"], pdf["owned"]):
                 data = bytes(data)
                 sizes.append(len(data))
                 digests.append(hashlib.md5(data).hexdigest())
-                written.append(write_file(root, path, data, overwrite))
+                written.append(write_file(root, path, data, overwrite or own))
             yield pd.DataFrame({"file_path": pdf["file_path"], "size": sizes, "md5": digests,
                                 "written": written})
 
-    return files.select("file_path", "content").mapInPandas(write_batches, EXPORT_SCHEMA)
+    return files.select("file_path", "content", owned.alias("owned")).mapInPandas(write_batches, EXPORT_SCHEMA)
+
+
+MANIFEST = "file_path string, file_size bigint, modification_date timestamp"
+
+
+def write_tree(files: DataFrame, root: str) -> None:
+    """Write ``files`` (``file_path, content, file_size, modification_date``) as a tree under ``root``/files.
+
+    A manifest beside the tree keeps what a file system loses: times to the microsecond,
+    and that an empty file was there at all, which Spark's reader of binary files skips.
+    """
+    export_files(files, f"{root}/files").write.mode("append").parquet(f"{root}/written")
+    files.select("file_path", "file_size", "modification_date").write.mode("append").parquet(f"{root}/manifest")
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(MANIFEST).parquet(f"{root}/manifest")

@@ -57,9 +57,9 @@ class VersionedTable:
         """
         return self._commit(rows, False, computed_from)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Put ``rows`` in place of all earlier ones; older versions stay readable."""
-        return self._commit(rows, True, None)
+    def replace(self, rows: DataFrame, computed_from: int | None = None) -> int:
+        """Put ``rows`` in place of all earlier ones; older versions stay readable.  See ``append`` for ``computed_from``."""
+        return self._commit(rows, True, computed_from)
 
     def _commit(self, rows: DataFrame, replaces: bool, computed_from: int | None) -> int:
         name = uuid.uuid4().hex
