@@ -5,96 +5,128 @@ the run without the word, if the corpus has the whole run at least MIN_COUNT tim
 and else BACKOFF times the probability after one word less.  Without any word before
 it, it is the word's share of all words.  A text's score is the sum of the logarithms.
 
-Texts are taken in batches.  Each batch lists its distinct n-grams in hash order
-and cuts the list into parts.  The count table is partitioned in the same way: one
-task adds up a part of all batches and sends each batch the totals of its n-grams,
-which are then joined to the words of the batch by their place in the list.
+The count table is partitioned by the hash of the run.  Texts are taken in batches.
+Each batch lists its distinct runs in hash order, cut at the borders of the count
+table's partitions, and one task adds up a partition over all batches.  The totals
+return in the order of the lists and are joined to the words of the batch by their
+place.  A list never holds fewer than one run, so there are at most as many lists as
+runs, however many batches there are.
+
+Runs are counted in ROUNDS.  A longer run can only repeat if all the runs within it
+do, so those with a part that the corpus has once are neither sent nor counted.  In
+most texts these are the greater part of the longer runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableharvest.llm.storage import stored
 from tableharvest.llm.words import Words, shingles_at, words_of
 
+ROUNDS = ((1, 2), (3, 4, 5))
 ORDER = 5
 MIN_COUNT = 2
 BACKOFF = 0.4
 BATCH_BYTES = 16_000_000
 WORD = r"[^\x20\x09-\x0D]+"
+TOTALS = "batch long, part long, size int, totals binary"
 
 
-def _runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of ``size`` words within texts, and the position of each one's last word."""
-    begins = np.repeat(words.bounds[:-1], np.diff(words.bounds))
-    at = np.flatnonzero(np.arange(len(begins)) - begins >= size - 1)
-    return shingles_at(words.hashes, size)[at - size + 1], at
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with all their first bytes in front, then all second ones: the mostly empty high bytes compress away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _texts(table: pa.Table) -> pa.Array:
     return pa.concat_arrays([pa.array([], pa.string()), *table["text"].cast(pa.string()).chunks])
 
 
-def batch_grams(table: pa.Table, parts: int) -> pa.Table:
-    """The distinct runs of up to ORDER words of a batch with their counts, in ``parts`` ranges of the hash."""
-    words = words_of(_texts(table))
+def _places(words: Words, size: int) -> np.ndarray:
+    """Where the runs of ``size`` words within texts end."""
+    begins = np.repeat(words.bounds[:-1], np.diff(words.bounds))
+    return np.flatnonzero(np.arange(len(begins)) - begins >= size - 1)
+
+
+def _runs(words: Words, size: int, counts: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``size`` words that may repeat, and where each one ends.
+
+    They are those whose parts of the greatest length counted in an earlier round all repeat.
+    """
+    at = _places(words, size)
+    part = max((sizes[-1] for sizes in ROUNDS if sizes[-1] < size), default=0)
+    for back in range(size - part + 1 if part else 0):
+        at = at[counts[part][at - back] >= MIN_COUNT]
+    return shingles_at(words.hashes, size)[at - size + 1], at
+
+
+def _counts(words: Words, totals: pa.Table) -> dict[int, np.ndarray]:
+    """For each length counted so far, how often the corpus has the run that ends at each word; 0 if it cannot repeat."""
+    counts: dict[int, np.ndarray] = {}
+    ordered = totals.sort_by([("size", "ascending"), ("part", "ascending")])
+    sizes = ordered["size"].to_numpy()
+    for size in np.unique(sizes).tolist():
+        runs, at = _runs(words, size, counts)
+        lists = ordered["totals"].filter(pa.array(sizes == size)).to_pylist()
+        counts[size] = np.zeros(len(words.hashes), np.int64)
+        counts[size][at] = np.concatenate([unpacked(x, np.int64) for x in lists])[np.unique(runs, return_inverse=True)[1]]
+    return counts
+
+
+def batch_runs(texts: pa.Table, totals: pa.Table, sizes: tuple[int, ...], parts: int) -> pa.Table:
+    """The distinct runs of a batch that may repeat with their counts, in ``parts`` ranges of the hash."""
+    words = words_of(_texts(texts))
+    known = _counts(words, totals)
     cuts = np.array([-(-k * 2**64 // parts) for k in range(1, parts)], np.uint64)
     rows = []
-    for size in range(1, ORDER + 1):
-        grams, counts = np.unique(_runs(words, size)[0], return_counts=True)
-        ends = [0, *np.searchsorted(grams, cuts).tolist(), len(grams)]
-        rows += [(part, size, grams[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+    for size in sizes if all(s in known for s in range(1, sizes[0])) else ():
+        runs, counts = np.unique(_runs(words, size, known)[0], return_counts=True)
+        ends = [0, *np.searchsorted(runs, cuts).tolist(), len(runs)]
+        rows += [(part, size, packed(np.diff(runs[a:b], prepend=np.uint64(0))), packed(counts[a:b].astype(np.uint32)))
                  for part, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
-    part, size, grams, counts = zip(*rows, strict=True) if rows else ((), (), (), ())
-    return pa.table({"batch": pa.array([table["batch"][0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()),
-                     "size": pa.array(size, pa.int32()), "grams": pa.array(grams, pa.binary()),
+    part, size, runs, counts = zip(*rows, strict=True) if rows else ((), (), (), ())
+    return pa.table({"batch": pa.array([texts["batch"][0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()),
+                     "size": pa.array(size, pa.int32()), "runs": pa.array(runs, pa.binary()),
                      "counts": pa.array(counts, pa.binary())})
 
 
 def part_totals(table: pa.Table) -> pa.Table:
-    """For each batch's list of n-grams, how often the whole corpus has each."""
+    """For each batch's list of runs, how often the whole corpus has each."""
     totals: list[bytes] = [b""] * table.num_rows
     sizes = table["size"].to_numpy()
-    for size in range(1, ORDER + 1):
-        rows = np.flatnonzero(sizes == size)
-        grams = [np.frombuffer(table["grams"][i].as_py(), np.uint64) for i in rows.tolist()]
-        counts = [np.frombuffer(table["counts"][i].as_py(), np.uint32) for i in rows.tolist()]
-        if not grams:
-            continue
-        _, of = np.unique(np.concatenate(grams), return_inverse=True)
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size).tolist()
+        runs = [np.cumsum(unpacked(table["runs"][i].as_py(), np.uint64), dtype=np.uint64) for i in rows]
+        counts = [unpacked(table["counts"][i].as_py(), np.uint32) for i in rows]
+        _, of = np.unique(np.concatenate(runs), return_inverse=True)
         total = np.bincount(of, np.concatenate(counts))[of].astype(np.int64)
-        for i, own in zip(rows.tolist(), np.split(total, np.cumsum([len(g) for g in grams])[:-1]), strict=True):
-            totals[i] = own.tobytes()
+        for i, own in zip(rows, np.split(total, np.cumsum([len(r) for r in runs])[:-1]), strict=True):
+            totals[i] = packed(own)
     return table.select(["batch", "part", "size"]).append_column("totals", pa.array(totals, pa.binary()))
 
 
 def batch_scores(texts: pa.Table, totals: pa.Table, corpus_words: int) -> pa.Table:
-    """Score the texts of a batch with the totals of its n-grams."""
+    """Score the texts of a batch with the totals of its runs."""
     words = words_of(_texts(texts))
-    ordered = totals.sort_by("part")
-
-    def counts(size: int, grams: np.ndarray) -> np.ndarray:
-        own = [t for t, s in zip(ordered["totals"].to_pylist(), ordered["size"].to_pylist(), strict=True) if s == size]
-        return np.frombuffer(b"".join(own), np.int64)[np.unique(grams, return_inverse=True)[1]]
-
-    score = np.zeros(len(words.hashes) + 1)
-    if len(words.hashes):
-        shorter = counts(1, words.hashes)
-        score[:-1] = np.log10(shorter / corpus_words)
-        for size in range(2, ORDER + 1):
-            runs, at = _runs(words, size)
-            if not len(runs):
-                break
-            whole = counts(size, runs)
-            score[at] = np.where(whole >= MIN_COUNT, np.log10(whole / shorter[at - 1]), np.log10(BACKOFF) + score[at])
-            shorter = np.zeros(len(words.hashes), np.int64)
-            shorter[at] = whole
+    counts = _counts(words, totals)
+    score = np.log10(counts[1] / corpus_words) if counts else np.zeros(0)
+    for size in range(2, ORDER + 1):
+        at = _places(words, size)
+        score[at] += np.log10(BACKOFF)
+        if size in counts:
+            at = at[counts[size][at] >= MIN_COUNT]
+            score[at] = np.log10(counts[size][at] / counts[size - 1][at - 1])
     n = np.diff(words.bounds)
-    text = np.repeat(np.arange(len(n)), n)
-    total = np.bincount(text, score[:-1], minlength=len(n))
+    total = np.bincount(np.repeat(np.arange(len(n)), n), score, minlength=len(n))
     return pa.table({"doc_id": texts["doc_id"], "n_words": n, "log_score": total,
                      "word_score": pa.array(total / np.maximum(n, 1), mask=n == 0)})
 
@@ -104,19 +136,25 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     The counts come from all texts, the scored one included.  Words are compared
     without regard to the case of A-Z.  Null texts and texts without a word have
-    score 0 and no mean.
+    score 0 and no mean.  Rows with the same id are scored one by one; an empty
+    table gives an empty result.
     """
     size = docs.agg(F.sum(F.octet_length("text")), F.sum(F.regexp_count("text", F.lit(WORD)))).first()
     n_batches, n_words = (size[0] or 0) // BATCH_BYTES + 1, size[1] or 0
     batches = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_batches)).alias("batch"))
+    batches = batches.groupBy("batch")
+
+    def runs_of(sizes: tuple[int, ...]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return lambda texts, known: batch_runs(texts, known, sizes, n_batches)
 
-    def grams(table: pa.Table) -> pa.Table:
-        return batch_grams(table, n_batches)
+    totals = docs.sparkSession.createDataFrame([], TOTALS)
+    for sizes in ROUNDS:
+        listed = batches.cogroup(totals.groupBy("batch")).applyInArrow(
+            runs_of(sizes), "batch long, part long, size int, runs binary, counts binary")
+        totals = totals.unionByName(stored(listed.groupBy("part").applyInArrow(part_totals, TOTALS)))
 
-    def scores(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        return batch_scores(texts, totals, n_words)
+    def scores(texts: pa.Table, known: pa.Table) -> pa.Table:
+        return batch_scores(texts, known, n_words)
 
-    listed = batches.groupBy("batch").applyInArrow(grams, "batch long, part long, size int, grams binary, counts binary")
-    totals = listed.groupBy("part").applyInArrow(part_totals, "batch long, part long, size int, totals binary")
-    return batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(
+    return batches.cogroup(totals.groupBy("batch")).applyInArrow(
         scores, "doc_id long, n_words long, log_score double, word_score double")
