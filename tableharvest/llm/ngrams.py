@@ -33,9 +33,8 @@ ROUNDS = ((1, 2), (3, 4, 5))
 ORDER = 5
 MIN_COUNT = 2
 BACKOFF = 0.4
-BATCH_BYTES = 16_000_000
-WORD = r"[^\x20\x09-\x0D]+"
-TOTALS = "batch long, part long, size int, totals binary"
+BATCH_BYTES = 8_000_000
+TOTALS = "batch long, part long, size int, n long, totals binary"
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -83,7 +82,10 @@ def _counts(words: Words, totals: pa.Table) -> dict[int, np.ndarray]:
 
 
 def batch_runs(texts: pa.Table, totals: pa.Table, sizes: tuple[int, ...], parts: int) -> pa.Table:
-    """The distinct runs of a batch that may repeat with their counts, in ``parts`` ranges of the hash."""
+    """The distinct runs of a batch that may repeat with their counts, in ``parts`` ranges of the hash.
+
+    ``n`` is the sum of a list's counts.
+    """
     words = words_of(_texts(texts))
     known = _counts(words, totals)
     cuts = np.array([-(-k * 2**64 // parts) for k in range(1, parts)], np.uint64)
@@ -91,11 +93,11 @@ def batch_runs(texts: pa.Table, totals: pa.Table, sizes: tuple[int, ...], parts:
     for size in sizes if all(s in known for s in range(1, sizes[0])) else ():
         runs, counts = np.unique(_runs(words, size, known)[0], return_counts=True)
         ends = [0, *np.searchsorted(runs, cuts).tolist(), len(runs)]
-        rows += [(part, size, packed(np.diff(runs[a:b], prepend=np.uint64(0))), packed(counts[a:b].astype(np.uint32)))
+        rows += [(part, size, int(counts[a:b].sum()), packed(np.diff(runs[a:b], prepend=np.uint64(0))), packed(counts[a:b].astype(np.uint32)))
                  for part, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
-    part, size, runs, counts = zip(*rows, strict=True) if rows else ((), (), (), ())
+    part, size, n, runs, counts = zip(*rows, strict=True) if rows else ((), (), (), (), ())
     return pa.table({"batch": pa.array([texts["batch"][0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()),
-                     "size": pa.array(size, pa.int32()), "runs": pa.array(runs, pa.binary()),
+                     "size": pa.array(size, pa.int32()), "n": pa.array(n, pa.int64()), "runs": pa.array(runs, pa.binary()),
                      "counts": pa.array(counts, pa.binary())})
 
 
@@ -111,7 +113,7 @@ def part_totals(table: pa.Table) -> pa.Table:
         total = np.bincount(of, np.concatenate(counts))[of].astype(np.int64)
         for i, own in zip(rows, np.split(total, np.cumsum([len(r) for r in runs])[:-1]), strict=True):
             totals[i] = packed(own)
-    return table.select(["batch", "part", "size"]).append_column("totals", pa.array(totals, pa.binary()))
+    return table.select(["batch", "part", "size", "n"]).append_column("totals", pa.array(totals, pa.binary()))
 
 
 def batch_scores(texts: pa.Table, totals: pa.Table, corpus_words: int) -> pa.Table:
@@ -139,8 +141,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     score 0 and no mean.  Rows with the same id are scored one by one; an empty
     table gives an empty result.
     """
-    size = docs.agg(F.sum(F.octet_length("text")), F.sum(F.regexp_count("text", F.lit(WORD)))).first()
-    n_batches, n_words = (size[0] or 0) // BATCH_BYTES + 1, size[1] or 0
+    n_batches = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // BATCH_BYTES + 1
     batches = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_batches)).alias("batch"))
     batches = batches.groupBy("batch")
 
@@ -150,9 +151,11 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     totals = docs.sparkSession.createDataFrame([], TOTALS)
     for sizes in ROUNDS:
         listed = batches.cogroup(totals.groupBy("batch")).applyInArrow(
-            runs_of(sizes), "batch long, part long, size int, runs binary, counts binary")
+            runs_of(sizes), "batch long, part long, size int, n long, runs binary, counts binary")
         totals = totals.unionByName(stored(listed.groupBy("part").applyInArrow(part_totals, TOTALS)))
 
+    n_words = totals.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
     def scores(texts: pa.Table, known: pa.Table) -> pa.Table:
         return batch_scores(texts, known, n_words)
 

@@ -8,12 +8,19 @@ from tableharvest.session import fresh_path
 from tableharvest.sources.writers import replace_table
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows written once, as a table: rows by the million take a fraction of a checkpoint's space there.
 
-    Spark deletes the shuffle files of a finished job once the driver collects garbage.  A
-    driver with little to do may not do so for long, so it is asked to.
+    The shuffle files that they took go as soon as they are written, and not only
+    when the driver next collects garbage.
     """
-    out = replace_table(rows.sparkSession, rows, fresh_path(rows.sparkSession, "corpus/rows"))
-    rows.sparkSession.sparkContext._jvm.System.gc()
-    return out
+    spark = rows.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return replace_table(spark, rows, fresh_path(spark, "corpus/rows"))
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
