@@ -20,7 +20,7 @@ from tableharvest import schemas
 from tableharvest.functions import urls
 from tableharvest.operators import audit, figures, freshness
 from tableharvest.operators import catalog as cat
-from tableharvest.operators import corpus
+from tableharvest.operators import corpus, crosswalk, history
 from tableharvest.operators import fetch_stats as fs
 from tableharvest.operators import graph
 from tableharvest.operators import ingest as ing
@@ -32,6 +32,7 @@ from tableharvest.operators import registry as reg
 from tableharvest.operators.membership import rows_of
 from tableharvest.plans import discover as disc
 from tableharvest.plans import fetch as fetch_job
+from tableharvest.plans import history as history_job
 from tableharvest.plans import ingest as ingest_job
 from tableharvest.plans import refresh as refresh_job
 from tableharvest.session import fresh_path, materialize, work_path
@@ -136,6 +137,11 @@ def catalog_year_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.catalog_year_diff(_catalog(spark, data_dir))
 
 
+def edition_crosswalk(spark: SparkSession, data_dir: str, least: float = 0.8) -> DataFrame:
+    """Each table with its counterpart in the previous edition, found by title, also where it was renumbered."""
+    return crosswalk.edition_crosswalk(table_catalog(spark, data_dir), least)
+
+
 def squish_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.squish_titles(_catalog(spark, data_dir))
 
@@ -279,6 +285,16 @@ def workbook_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.workbook_content_changes(pay.fetch_outcomes(tables.workbook_responses(spark, data_dir)))
 
 
+def workbook_history(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Every published version of each workbook, archived with its bytes.
+
+    With ``archive_dir`` the archive is kept there, and a later call adds what is new.
+    """
+    workbooks = tables.workbook_responses(spark, data_dir)
+    archive = history_job.history(spark, archive_dir or fresh_path(spark, "history"))
+    return history_job.update(history.workbook_versions(pay.fetch_outcomes(workbooks)), workbooks, archive)
+
+
 def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.retry_effectiveness(pay.fetch_outcomes(tables.workbook_responses(spark, data_dir)))
 

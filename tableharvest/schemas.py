@@ -138,6 +138,12 @@ WORKBOOK_HEADERS = T.StructType([
     ]))),
 ])
 
+# The archive of workbook versions: each version's entries by run, and each distinct content once.
+WORKBOOK_VERSIONS = _schema(
+    "url string, version int, valid_from timestamp, valid_to timestamp, md5 string, size bigint, response_id bigint, "
+    "successes bigint, withdrawn boolean, run bigint")
+WORKBOOK_CONTENTS = _schema("md5 string, content binary")
+
 TABLES = {
     "workbook_headers": WORKBOOK_HEADERS,
     "crawl_responses": CRAWL_RESPONSES,
