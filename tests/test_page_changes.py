@@ -28,3 +28,9 @@ def test_changes_are_taken_against_the_last_run_that_retrieved_the_page(spark):
     found = {r["run_id"]: (r["previous_run_id"], r["workbook_url"], r["link_changed"], r["caption_changed"])
              for r in pages.page_link_changes(crawl).collect()}
     assert found == {4: (2, "https://h/d22/tables/xls/b.xls", True, False), 5: (4, None, True, True)}
+
+
+def test_each_page_is_parsed_once(spark):
+    changes = pages.page_link_changes(spark.createDataFrame([], schemas.CRAWL_RESPONSES))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_parse_udf(") == 1
