@@ -83,3 +83,19 @@ def test_stream_status_counts_equal_sql(spark, folder, slices):
     got = _rows(streamed.select("window_start", "status_class", "attempts"))
     assert [(a.replace(tzinfo=None), b, c) for a, b, c in got] == [(a.replace(tzinfo=None), b, c) for a, b, c in expected]
     assert streamed.where(F.col("attempts") <= 0).count() == 0
+
+
+def test_more_files_make_no_more_than_the_most_batches(spark, tmp_path):
+    path = tmp_path / "hash_registry.parquet"
+    table = spark.range(100).selectExpr(
+        "id AS entry_seq", "'a.xls' AS file_path", "'0' AS hash", "'' AS download_date", "'' AS entry_time")
+    table.repartitionByRange(100, "entry_seq").write.parquet(str(path))
+    files = len(list(path.glob("*.parquet")))
+    assert files > reports.MOST_BATCHES * reports.FILES_PER_BATCH
+    out = []
+
+    def job(spark, source, out_root, max_files):
+        out.append(max_files)
+
+    reports._stream(job, spark, str(tmp_path), "hash_registry")
+    assert -(-files // out[0]) <= reports.MOST_BATCHES
