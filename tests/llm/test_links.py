@@ -56,6 +56,18 @@ def test_similar_texts_match_all_pairs(spark, size, percent, monkeypatch):
     assert found == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_similar_texts_are_the_same_in_several_passes(spark, monkeypatch):
+    texts = [edited(prose(60, i % 8), i, 0.004 * i) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    at_once = sorted(jaccard.similar_texts(docs).collect())
+    passes, compare = [], jaccard._ties
+    monkeypatch.setattr(jaccard, "PASS_SHINGLES", 800)
+    monkeypatch.setattr(jaccard, "_ties", lambda own, n: passes.append(n) or compare(own, n))
+    assert sorted(jaccard.similar_texts(docs).collect()) == at_once
+    assert passes[0] > 1
+    assert len({r["component_id"] for r in at_once}) < len(texts)
+
+
 def test_similar_texts_of_odd_rows(odd_docs, no_docs):
     found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_texts(odd_docs).collect()}
     assert found == {i: 8 if i == 9 else i for i in range(10)}
