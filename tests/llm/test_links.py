@@ -123,6 +123,17 @@ def test_passage_of_lines_that_earlier_documents_have_elsewhere(spark):
     assert found == {(141, 140, 60, 124), (142, 140, 60, 124)}
 
 
+def test_passage_that_the_first_document_has_with_words_put_in(spark):
+    docs = []
+    for i in range(40):
+        words = prose(50, 3000 + i).split()
+        docs += [(3 * i, " ".join([prose(60, 3100 + i), *words[:25], prose(3, 3200 + i), *words[25:], prose(60, 3300 + i)])),
+                 (3 * i + 1, f"{prose(60, 3400 + i)} {' '.join(words)} {prose(60, 3500 + i)}"), (3 * i + 2, " ".join(words))]
+    found = passages.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} >= {3 * i + 2 for i in range(40)}
+    assert all(r["similarity"] >= passages.SIMILARITY and r["end_word"] - r["start_word"] >= 50 for r in found)
+
+
 def test_every_passage_of_a_pair_is_found(spark):
     one, two = prose(60, 1800), prose(60, 1801)
     texts = [f"{prose(30, 1810 + i)} {one} {prose(40, 1820 + i)} {two} {prose(30, 1830 + i)}" for i in range(2)]
