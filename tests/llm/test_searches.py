@@ -74,6 +74,23 @@ def test_nearest_vectors_recall_and_exact_scores(spark, rows):
     assert hits >= 0.95 * 20 * len(queries)
 
 
+def test_a_search_that_begins_near_the_last_width_takes_few_steps_and_finds_the_same(rows, monkeypatch):
+    index = neighbours.SortedProjections(np.arange(140), rows[:140], neighbours.PROJECTIONS)
+    counted = []
+    monkeypatch.setattr(index, "collisions", lambda *window, count=index.collisions: counted.append(1) or count(*window))
+    begin, end = index.windows(rows[:100])
+    wide = neighbours.window_per_distance(neighbours.PROJECTIONS, neighbours.COLLISIONS, neighbours.SURE)
+    last, steps = 0, []
+    for i in range(100):
+        search = (index, rows[i], i, (begin[i], end[i]), 5, (np.empty(0), np.empty(0, np.int64)), neighbours.COLLISIONS, wide)
+        whole, _ = neighbours.search_batch(*search)
+        counted.clear()
+        found, last = neighbours.search_batch(*search, max(0, last - 1))
+        steps.append(len(counted))
+        assert (found[0] >= whole[0]).all()
+    assert np.mean(steps[1:]) < 4
+
+
 def test_nearest_vectors_of_few_and_no_rows(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [3.0, 3.0, 3.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.nearest(table, table).orderBy("query_id").collect()] == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
