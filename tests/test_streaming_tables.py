@@ -99,3 +99,17 @@ def test_more_files_make_no_more_than_the_most_batches(spark, tmp_path):
 
     reports._stream(job, spark, str(tmp_path), "hash_registry")
     assert -(-files // out[0]) <= reports.MOST_BATCHES
+
+
+def test_a_table_of_many_files_is_streamed_in_two_batches(spark, tmp_path):
+    table = spark.range(40).selectExpr(
+        "id AS entry_seq", "'a.xls' AS file_path", "repeat('0', 32) AS hash", "'2024-01-01' AS download_date", "'2024-01-01 10:00:00' AS entry_time")
+    table.repartitionByRange(40, "entry_seq").write.parquet(str(tmp_path / "hash_registry.parquet"))
+    roots = []
+
+    def job(spark, source, out_root, max_files):
+        roots.append(out_root)
+        return jobs.registry_latest(spark, source, out_root, max_files)
+
+    assert [(r.entry_seq, r.entries) for r in reports._stream(job, spark, str(tmp_path), "hash_registry").collect()] == [(39, 40)]
+    assert spark.read.format("binaryFile").load(f"{roots[0]}/_checkpoint/commits/[0-9]*").count() == 2
