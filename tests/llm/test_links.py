@@ -123,6 +123,23 @@ def test_passage_of_lines_that_earlier_documents_have_elsewhere(spark):
     assert found == {(141, 140, 60, 124), (142, 140, 60, 124)}
 
 
+def test_windows_of_a_very_common_line_are_searched_in_blocks(spark, monkeypatch):
+    search = passages.first_partners
+
+    def bounded(table):
+        assert table.num_rows <= 150
+        return search(table)
+
+    monkeypatch.setattr(passages, "PART_WINDOWS", 30)
+    monkeypatch.setattr(passages, "first_partners", bounded)
+    line, rest = prose(36, 4000), prose(30, 4001)
+    texts = [f"{prose(50, 4100 + i)} {line} {prose(50, 4600 + i)}" for i in range(400)]
+    texts += [f"{prose(60, 5100 + i)} {line} {rest} {prose(60, 5200 + i)}" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["first_id"]) for r in passages.shared_passages(docs).collect()}
+    assert found == {(401, 400), (402, 400)}
+
+
 def test_passage_that_the_first_document_has_with_words_put_in(spark):
     docs = []
     for i in range(40):
